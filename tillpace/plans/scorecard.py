@@ -124,6 +124,16 @@ class Scorecard:
             *FILTERED_COLUMNS
         )
 
+    @cached_property
+    def kept_day_partials(self) -> DataFrame:
+        """Speed partials per (staff, in_store, day) of timed rows, after the in-store
+        preference and the removal of former staff."""
+        timed = self.channel_rows.where(F.col("completed_at").isNotNull()).withColumn(
+            "day", F.to_date("completed_at")
+        )
+        partials = speed_partials(timed, ["staff", "in_store", "day"], self.config).persist()
+        return self._exclude(prefer_in_store(partials, self.in_store_test))
+
     def speed_for_hours(self, hours=None) -> DataFrame:
         """Speed summary per staff member, over all rows or over rows in ``hours``."""
         partials = self.kept_hour_partials
