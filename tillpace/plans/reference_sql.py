@@ -11,6 +11,15 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 
+# Unicode white space, as a regular-expression character class body.
+WS = r"\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+# Staff-name normalisation as a DuckDB lambda: trim, lower-case, delete all but letters,
+# digits, underscores and white space, collapse white space.
+NORM = (
+    "lambda s: regexp_replace(regexp_replace(lower(regexp_replace(coalesce(s, ''), "
+    f"'^[{WS}]+|[{WS}]+$', '', 'g')), '[^\\p{{L}}\\p{{N}}_{WS}]', '', 'g'), '[{WS}]+', ' ', 'g')"
+)
+
 CURRENT_NAMES = "SELECT name FROM x_current_names"
 NO_NAMES = "SELECT name FROM x_current_names WHERE false"
 
@@ -32,4 +41,6 @@ def scorecard_sql(name: str, exclusions: bool = True, peak_hours=(15, 16, 17, 18
         text.replace("@EXCLUDED@", CURRENT_NAMES if exclusions else NO_NAMES)
         .replace("@PEAK_HOURS@", ", ".join(str(int(h)) for h in peak_hours))
         .replace("@RECOMMENDATION@", _expression("recommendation"))
+        .replace("@NORM@", NORM)
+        .replace("@WS@", WS)
     )

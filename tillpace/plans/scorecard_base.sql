@@ -32,18 +32,22 @@ x_tx_num AS (
               THEN TRY_CAST(dur_text AS DOUBLE) END AS dur0
   FROM x_tx_text
 ),
+x_tx_time AS (
+  SELECT *, coalesce(
+              try_strptime(time_text, '%Y-%m-%d %H:%M:%S'),
+              try_strptime(time_text, '%Y-%m-%dT%H:%M:%S'),
+              try_strptime(time_text, '%m/%d/%Y %H:%M'),
+              try_strptime(time_text, '%m/%d/%Y %I:%M:%S %p')) AS time_parsed
+  FROM x_tx_num
+),
 p_tx AS (
   SELECT export_id, receipt_id,
          coalesce(transaction_by, 'nan') AS staff,
          CASE WHEN isfinite(dur0) THEN dur0 END AS duration_min,
          CASE WHEN isfinite(dur0) THEN dur0 END * 60.0 AS txn_seconds,
-         CASE WHEN completion_header IS NOT NULL THEN coalesce(
-              try_strptime(time_text, '%Y-%m-%d %H:%M:%S'),
-              try_strptime(time_text, '%Y-%m-%dT%H:%M:%S'),
-              try_strptime(time_text, '%m/%d/%Y %H:%M'),
-              try_strptime(time_text, '%m/%d/%Y %I:%M:%S %p')) END AS completed_at,
+         CASE WHEN completion_header IS NOT NULL THEN time_parsed END AS completed_at,
          order_type, order_source, order_method
-  FROM x_tx_num
+  FROM x_tx_time
 ),
 p_tx_h AS (
   SELECT *, hour(completed_at) AS hour FROM p_tx
