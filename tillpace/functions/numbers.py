@@ -17,9 +17,9 @@ def finite_or_null(c: Column) -> Column:
     return F.when(F.isnan(c) | (F.abs(c) == float("inf")), F.lit(None)).otherwise(c)
 
 
-def parse_plain_number(c: Column) -> Column:
+def parse_plain_number(c: Column, trimmed: bool = False) -> Column:
     """Double from text holding a plain decimal number, NULL for anything else."""
-    t = trim_ws(c)
+    t = c if trimmed else trim_ws(c)
     value = F.when(t.rlike(PLAIN_NUMBER), t.try_cast("double"))
     return finite_or_null(value)
 

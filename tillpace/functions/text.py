@@ -15,7 +15,12 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
-_TRIM = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters as a plain string, for trimming without a regular expression.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 _RUNS = f"{WHITESPACE_CLASS}+"
 # Everything that is not a letter, a digit, an underscore or white space, in any script.
 _NOT_WORD_OR_SPACE = r"[^\p{L}\p{N}_" + WHITESPACE_CLASS[1:-1] + "]"
@@ -24,7 +29,7 @@ _NONSTOP = f"(?i)non{WHITESPACE_CLASS}*stop"
 
 def trim_ws(c: Column) -> Column:
     """Remove Unicode white space at both ends; NULL stays NULL."""
-    return F.regexp_replace(c, _TRIM, "")
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def normalize_name(c: Column) -> Column:

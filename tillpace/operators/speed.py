@@ -17,8 +17,11 @@ from tillpace.functions import format_mmss, round_half_even
 SECONDS_DECIMAL = "decimal(38,6)"
 
 
-def speed_partial_aggs(config: ScorecardConfig, extra_targets=()) -> list[Column]:
-    """Aggregate expressions of the speed partials over rows with ``txn_seconds``."""
+def speed_partial_aggs(config: ScorecardConfig, extra_targets=(), time_span: str | None = None) -> list[Column]:
+    """Aggregate expressions of the speed partials over rows with ``txn_seconds``.
+
+    With ``time_span``, also the earliest and latest value of that time column.
+    """
     secs = F.col("txn_seconds")
     aggs = [
         F.count(F.lit(1)).alias("rows"),
@@ -27,19 +30,26 @@ def speed_partial_aggs(config: ScorecardConfig, extra_targets=()) -> list[Column
         F.count_if(secs <= config.target_seconds).alias("within_target"),
     ]
     aggs += [F.count_if(secs <= float(t)).alias(f"within_{int(t)}") for t in extra_targets]
+    if time_span:
+        aggs += [F.min(time_span).alias("first_at"), F.max(time_span).alias("last_at")]
     return aggs
 
 
-def speed_partials(df: DataFrame, keys, config: ScorecardConfig | None = None, extra_targets=()) -> DataFrame:
+def speed_partials(
+    df: DataFrame, keys, config: ScorecardConfig | None = None, extra_targets=(), time_span: str | None = None
+) -> DataFrame:
     """Group ``df`` by ``keys`` into speed partial sums."""
     config = config or ScorecardConfig()
-    return df.groupBy(*keys).agg(*speed_partial_aggs(config, extra_targets))
+    return df.groupBy(*keys).agg(*speed_partial_aggs(config, extra_targets, time_span))
 
 
 def merge_partials(partials: DataFrame, keys, extra_targets=()) -> DataFrame:
-    """Sum speed partials up to ``keys``."""
+    """Sum speed partials up to ``keys``; time spans merge as min and max when present."""
     cols = ["rows", "timed_rows", "seconds_sum", "within_target"] + [f"within_{int(t)}" for t in extra_targets]
-    return partials.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in cols])
+    aggs = [F.sum(c).alias(c) for c in cols]
+    if "first_at" in partials.columns:
+        aggs += [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
+    return partials.groupBy(*keys).agg(*aggs)
 
 
 def speed_tier(txns: Column, avg_seconds: Column, pct: Column, config: ScorecardConfig) -> Column:

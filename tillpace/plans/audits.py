@@ -315,11 +315,10 @@ def ff_refund_lines(sc: Scorecard) -> DataFrame:
 def staff_activity(sc: Scorecard) -> DataFrame:
     """Per staff spelling: span and days of counted, timed activity (no exclusions), and
     whether the current former-staff list removes it."""
-    kept = prefer_in_store(sc.channel_rows, sc.in_store_test).where(F.col("completed_at").isNotNull())
-    per_day = kept.groupBy("staff", F.to_date("completed_at").alias("day")).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.min("completed_at").alias("_first"),
-        F.max("completed_at").alias("_last"),
+    # Day partials of timed rows before exclusions carry counts and time spans per day.
+    kept = prefer_in_store(sc.partials, sc.in_store_test).where(F.col("day").isNotNull())
+    per_day = kept.groupBy("staff", "day").agg(
+        F.sum("rows").alias("_rows"), F.min("first_at").alias("_first"), F.max("last_at").alias("_last")
     )
     per_staff = per_day.groupBy("staff").agg(
         F.min("_first").alias("first_completed"),

@@ -97,43 +97,63 @@ class Scorecard:
         return drop_delivery_and_nonstop(self.parsed_transactions, self.config)
 
     @cached_property
-    def hour_partials(self) -> DataFrame:
-        """Speed partials per (staff, in_store, hour); hour is NULL for untimed rows."""
+    def partials(self) -> DataFrame:
+        """Speed partials per (staff, in_store, day, hour); day and hour are NULL for
+        untimed rows. Every speed view is a re-grouping of this one table."""
+        rows = self.channel_rows.withColumn("day", F.to_date("completed_at"))
         partials = speed_partials(
-            self.channel_rows, ["staff", "in_store", "hour"], self.config, self.config.sweep_targets
+            rows, ["staff", "in_store", "day", "hour"], self.config, self.config.sweep_targets,
+            time_span="completed_at",
         )
-        # Small (at most 50 rows per staff member) and read by several branches of every
-        # view; keeping it lets the transactions be scanned once.
+        # Much smaller than the transactions and read by several branches of every view;
+        # keeping it lets the transactions be scanned and parsed once.
         return partials.persist()
 
+    @cached_property
+    def hour_partials(self) -> DataFrame:
+        """Speed partials per (staff, in_store, hour), before exclusions."""
+        return merge_partials(self.partials, ["staff", "in_store", "hour"], self.config.sweep_targets)
+
     @cached_property
     def in_store_test(self) -> DataFrame:
         """One row: any_in_store, in_store_rows, other_rows (before exclusions)."""
-        return any_in_store(self.hour_partials, rows_col="rows")
+        return any_in_store(self.partials, rows_col="rows")
+
+    @cached_property
+    def kept_partials(self) -> DataFrame:
+        """Partials after the in-store preference and the removal of former staff."""
+        return self._exclude(prefer_in_store(self.partials, self.in_store_test))
 
     @cached_property
     def kept_hour_partials(self) -> DataFrame:
         """Hour partials after the in-store preference and the removal of former staff."""
-        return self._exclude(prefer_in_store(self.hour_partials, self.in_store_test))
+        return merge_partials(self.kept_partials, ["staff", "in_store", "hour"], self.config.sweep_targets)
+
+    @cached_property
+    def kept_day_partials(self) -> DataFrame:
+        """Day partials of timed rows after the in-store preference and exclusions."""
+        timed = self.kept_partials.where(F.col("day").isNotNull())
+        return merge_partials(timed, ["staff", "in_store", "day"], self.config.sweep_targets)
+
+    @cached_property
+    def excluded_spellings(self) -> DataFrame:
+        """Raw staff texts of transactions whose normalised form is a former-staff name,
+        found once per spelling from the partials rather than once per row."""
+        spellings = self.partials.select("staff").distinct()
+        if self.exclusions is None:
+            return spellings.where(F.lit(False))
+        return spellings.join(drop_excluded(spellings, self.exclusions), "staff", "left_anti")
 
     @cached_property
     def filtered_transactions(self) -> DataFrame:
         """Row-level transactions that count for the scorecard, with ``is_peak``."""
-        kept = self._exclude(prefer_in_store(self.channel_rows, self.in_store_test))
+        kept = prefer_in_store(self.channel_rows, self.in_store_test)
+        if self.exclusions is not None:
+            kept = kept.join(self.excluded_spellings, "staff", "left_anti")
         return kept.withColumn("is_peak", hour_in(F.col("completed_at"), self.config.peak_hours)).select(
             *FILTERED_COLUMNS
         )
 
-    @cached_property
-    def kept_day_partials(self) -> DataFrame:
-        """Speed partials per (staff, in_store, day) of timed rows, after the in-store
-        preference and the removal of former staff."""
-        timed = self.channel_rows.where(F.col("completed_at").isNotNull()).withColumn(
-            "day", F.to_date("completed_at")
-        )
-        partials = speed_partials(timed, ["staff", "in_store", "day"], self.config).persist()
-        return self._exclude(prefer_in_store(partials, self.in_store_test))
-
     def speed_for_hours(self, hours=None) -> DataFrame:
         """Speed summary per staff member, over all rows or over rows in ``hours``."""
         partials = self.kept_hour_partials

@@ -20,19 +20,28 @@ def exclusion_names_by_version(exclusion_lists: DataFrame) -> DataFrame:
     )
 
 
-def latest_version(exclusion_lists: DataFrame) -> DataFrame:
-    """One row holding the highest list version (no rows when there is no list)."""
-    return exclusion_lists.agg(F.max("version").alias("version")).where(F.col("version").isNotNull())
+def latest_list(exclusion_lists: DataFrame) -> DataFrame:
+    """One row with the highest version and its list (no row when there is no version).
+
+    A global aggregate, so the result is a single row whatever the number of versions.
+    """
+    return exclusion_lists.agg(
+        F.max("version").alias("version"),
+        F.max_by("former_staff", "version").alias("former_staff"),
+    ).where(F.col("version").isNotNull())
 
 
 def current_exclusions(exclusion_lists: DataFrame) -> DataFrame:
     """Normalised names of the latest former-staff list version: columns version, name.
 
-    The latest version is found with a one-row aggregate and joined back, so only that
-    version's array is exploded.
+    Repeated entries give one row; a NULL entry gives the empty name ''.
     """
-    latest = exclusion_lists.join(F.broadcast(latest_version(exclusion_lists)), "version", "left_semi")
-    return exclusion_names_by_version(latest).select("version", "name")
+    latest = latest_list(exclusion_lists)
+    return (
+        latest.select("version", F.explode("former_staff").alias("raw"))
+        .select("version", normalize_name(F.col("raw")).alias("name"))
+        .distinct()
+    )
 
 
 def no_exclusions(exclusion_lists: DataFrame) -> DataFrame:

@@ -49,22 +49,38 @@ def parse_transactions(
     has_time = export_completion_column(tx_exports).select(
         "export_id", F.col("completion_header").isNotNull().alias("_has_time")
     )
-    duration = parse_plain_number(F.col("transaction_time"))
-    completed = F.when(F.col("_has_time"), parse_wallclock(F.col("transaction_completed")))
-    return (
-        txn_times.join(has_time, "export_id", "left")
-        .select(
-            "export_id",
-            "receipt_id",
-            F.coalesce(F.col("transaction_by"), F.lit(config.missing_staff)).alias("staff"),
-            duration.alias("duration_min"),
-            (duration * 60.0).alias("txn_seconds"),
-            completed.cast("timestamp_ntz").alias("completed_at"),
-            F.hour(completed.cast("timestamp_ntz")).alias("hour"),
-            "order_type",
-            "order_source",
-            "order_method",
-        )
+    # Trim once in its own projection; the parsers then read the trimmed text.
+    texts = txn_times.select(
+        "export_id",
+        "receipt_id",
+        "transaction_by",
+        trim_ws(F.col("transaction_time")).alias("_dur_text"),
+        trim_ws(F.col("transaction_completed")).alias("_time_text"),
+        "order_type",
+        "order_source",
+        "order_method",
+    )
+    typed = texts.join(has_time, "export_id", "left").select(
+        "export_id",
+        "receipt_id",
+        F.coalesce(F.col("transaction_by"), F.lit(config.missing_staff)).alias("staff"),
+        parse_plain_number(F.col("_dur_text"), trimmed=True).alias("duration_min"),
+        F.when(F.col("_has_time"), parse_wallclock(F.col("_time_text"), trimmed=True)).alias("completed_at"),
+        "order_type",
+        "order_source",
+        "order_method",
+    )
+    return typed.select(
+        "export_id",
+        "receipt_id",
+        "staff",
+        "duration_min",
+        (F.col("duration_min") * 60.0).alias("txn_seconds"),
+        F.col("completed_at").cast("timestamp_ntz").alias("completed_at"),
+        F.hour("completed_at").alias("hour"),
+        "order_type",
+        "order_source",
+        "order_method",
     )
 
 
