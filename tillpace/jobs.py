@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillpace.config import ScorecardConfig
 from tillpace.plans import audits, reports, trends
 from tillpace.plans.scorecard import Scorecard
+from tillpace.session import new_work_folder
+from tillpace.sinks.pages import write_pages
+from tillpace.sinks.tables import publish_tables, read_published
 from tillpace.sources import exclusions as excl
 from tillpace.sources import fees, transactions
 from tillpace.sources.tables import load_tables
@@ -144,8 +147,50 @@ def scorecard_pages(spark: SparkSession, folder: str) -> DataFrame:
     return reports.scorecard_pages(_sc(spark, folder, exclusions=None))
 
 
+def run_scorecard_workbook(spark: SparkSession, folder: str, output: str) -> str:
+    """Write the overall, peak and thresholds tables of one run under ``output``.
+
+    All three come from one scorecard, so they share inputs and quartiles; the peak table
+    is written with its full schema even when empty. Returns the published run id.
+    """
+    sc = _sc(spark, folder)
+    return publish_tables(
+        {"overall": sc.overall_scorecard, "peak": sc.peak_scorecard, "thresholds": sc.scorecard_thresholds},
+        output,
+    )
+
+
+def scorecard_workbook(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole batch report, written to a fresh work folder; returns the overall table
+    as written."""
+    output = new_work_folder(spark, "scorecard-workbook")
+    run_scorecard_workbook(spark, folder, output)
+    return read_published(spark, output, "overall")
+
+
+def run_workbook_tables(spark: SparkSession, folder: str, output: str) -> str:
+    """Write the three tables in staff order with positions, replacing earlier ones."""
+    sc = _sc(spark, folder)
+    return publish_tables(
+        {
+            "overall": reports.workbook_overall_table(sc),
+            "peak": reports.workbook_peak_table(sc),
+            "thresholds": sc.scorecard_thresholds,
+        },
+        output,
+    )
+
+
 def workbook_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.workbook_overall_table(_sc(spark, folder))
+    """The overall table as written by :func:`run_workbook_tables` to a fresh folder."""
+    output = new_work_folder(spark, "workbook-tables")
+    run_workbook_tables(spark, folder, output)
+    return read_published(spark, output, "overall")
+
+
+def run_scorecard_pages(spark: SparkSession, folder: str, output: str) -> dict[str, str]:
+    """Write one HTML page per view (nobody excluded) under ``output``."""
+    return write_pages(reports.scorecard_pages(_sc(spark, folder, exclusions=None)), output)
 
 
 # ---- audits ------------------------------------------------------------------------

@@ -24,6 +24,7 @@ def receipt_rollup(fee_lines: DataFrame) -> DataFrame:
     ff = F.col("is_ff")
     peak = F.col("is_peak")
     return fee_lines.groupBy("staff", "receipt").agg(
+        F.count(F.lit(1)).alias("lines"),
         F.count_if(ff).alias("ff_lines"),
         F.sum(F.when(ff, F.col("cash_value").try_cast(CASH_DECIMAL))).alias("ff_cash"),
         F.min(F.when(ff, F.col("fee_at"))).alias("ff_first"),
@@ -33,6 +34,19 @@ def receipt_rollup(fee_lines: DataFrame) -> DataFrame:
     )
 
 
+def merge_receipt_rollup(rollups: DataFrame) -> DataFrame:
+    """Combine roll-ups of separate batches of lines into one row per (staff, receipt)."""
+    return rollups.groupBy("staff", "receipt").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("ff_lines").alias("ff_lines"),
+        F.sum("ff_cash").alias("ff_cash"),
+        F.min("ff_first").alias("ff_first"),
+        F.max("ff_last").alias("ff_last"),
+        F.sum("ff_peak_lines").alias("ff_peak_lines"),
+        F.sum("peak_lines").alias("peak_lines"),
+    )
+
+
 def staff_fee_metrics(rollup: DataFrame) -> DataFrame:
     """Per staff member, from :func:`receipt_rollup`: every fee count the scorecards use."""
     has_receipt = F.col("receipt").isNotNull()

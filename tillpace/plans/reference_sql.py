@@ -36,7 +36,12 @@ def _expression(name: str) -> str:
 
 def scorecard_sql(name: str, exclusions: bool = True, peak_hours=(15, 16, 17, 18, 19)) -> str:
     """The full DuckDB statement of query ``name`` over the raw tables."""
-    text = sql_text("scorecard_base") + "\n" + sql_text(name)
+    return compose_sql(sql_text(name), exclusions, peak_hours)
+
+
+def compose_sql(final: str, exclusions: bool = True, peak_hours=(15, 16, 17, 18, 19)) -> str:
+    """The shared steps followed by ``final``, a SELECT over them, as one statement."""
+    text = sql_text("scorecard_base") + "\n" + final
     return (
         text.replace("@EXCLUDED@", CURRENT_NAMES if exclusions else NO_NAMES)
         .replace("@PEAK_HOURS@", ", ".join(str(int(h)) for h in peak_hours))

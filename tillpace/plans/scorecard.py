@@ -22,6 +22,7 @@ from tillpace.config import ScorecardConfig
 from tillpace.functions import hour_in
 from tillpace.operators.acquisitions import (
     acquisition_summary,
+    merge_receipt_rollup,
     peak_acquisitions,
     peak_receipts_any_fee,
     receipt_rollup,
@@ -50,6 +51,16 @@ SCORECARD_COLUMNS = [
     "recommendation",
 ]
 SPEED_COLUMNS = ["staff", "txns", "avg_seconds", "avg_mmss", "pct_within_target", "speed_tier"]
+PARTIAL_KEYS = ["staff", "in_store", "day", "hour"]
+
+
+def channel_partials(channel_rows: DataFrame, config: ScorecardConfig) -> DataFrame:
+    """Speed partials keyed by :data:`PARTIAL_KEYS` from rows that passed the delivery and
+    non-stop rules; mergeable across any split of the rows."""
+    rows = channel_rows.withColumn("day", F.to_date("completed_at"))
+    return speed_partials(rows, PARTIAL_KEYS, config, config.sweep_targets, time_span="completed_at")
+
+
 FILTERED_COLUMNS = [
     "export_id",
     "receipt_id",
@@ -73,9 +84,21 @@ class Scorecard:
     action or a write.
     """
 
-    def __init__(self, tables: RawTables, config: ScorecardConfig | None = None, exclusions="current"):
+    def __init__(
+        self,
+        tables: RawTables,
+        config: ScorecardConfig | None = None,
+        exclusions="current",
+        partials: DataFrame | None = None,
+        fee_rollup: DataFrame | None = None,
+    ):
+        """``partials`` and ``fee_rollup`` may be given as saved state (for example by an
+        incremental refresh); the scorecard is then finished from them instead of from
+        ``tables.txn_times`` and ``tables.fee_lines``."""
         self.tables = tables
         self.config = config or ScorecardConfig()
+        self._given_partials = partials
+        self._given_rollup = fee_rollup
         if isinstance(exclusions, str):
             if exclusions != "current":
                 raise ValueError(f"unknown exclusion setting: {exclusions}")
@@ -100,11 +123,12 @@ class Scorecard:
     def partials(self) -> DataFrame:
         """Speed partials per (staff, in_store, day, hour); day and hour are NULL for
         untimed rows. Every speed view is a re-grouping of this one table."""
-        rows = self.channel_rows.withColumn("day", F.to_date("completed_at"))
-        partials = speed_partials(
-            rows, ["staff", "in_store", "day", "hour"], self.config, self.config.sweep_targets,
-            time_span="completed_at",
-        )
+        if self._given_partials is not None:
+            partials = merge_partials(
+                self._given_partials, PARTIAL_KEYS, self.config.sweep_targets
+            )
+        else:
+            partials = channel_partials(self.channel_rows, self.config)
         # Much smaller than the transactions and read by several branches of every view;
         # keeping it lets the transactions be scanned and parsed once.
         return partials.persist()
@@ -178,10 +202,17 @@ class Scorecard:
         lines = parse_fee_lines(self.tables.fee_files, self.tables.fee_lines, self.config)
         return with_fee_peak_flag(lines, self.config.peak_hours)
 
+    @cached_property
+    def receipt_rollup(self) -> DataFrame:
+        """Fee lines rolled up to (staff, receipt), before exclusions."""
+        if self._given_rollup is not None:
+            return merge_receipt_rollup(self._given_rollup)
+        return receipt_rollup(self.fee_lines)
+
     @cached_property
     def fee_metrics(self) -> DataFrame:
         """Per staff member (former staff removed): every fee count the views use."""
-        metrics = staff_fee_metrics(receipt_rollup(self.fee_lines)).persist()
+        metrics = staff_fee_metrics(self.receipt_rollup).persist()
         return self._exclude(metrics)
 
     @cached_property
