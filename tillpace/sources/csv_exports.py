@@ -1,0 +1,87 @@
+"""Reading transaction exports delivered as headed CSV files.
+
+Spark's CSV reader maps columns by position and keeps padding in header names, so files
+with different layouts cannot be read as one. Each export's header is known from the
+export manifest (one row per file with its header fields in file order). Files are
+grouped by layout; each layout is read with a schema whose field names are that
+layout's trimmed header, every field as text, in one parallel read of all its files, and
+the layouts are combined by name. The number of layouts is small (a handful of register
+versions), so the loop over them plans a handful of reads, never a loop over rows or
+files.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from tillpace.config import COMPLETION_HEADERS
+
+# Canonical raw columns of a transaction export and the header names that supply them.
+HEADER_TO_COLUMN = {
+    "ReceiptID": "receipt_id",
+    "TransactionBy": "transaction_by",
+    "TransactionTime": "transaction_time",
+    "OrderType": "order_type",
+    "OrderSource": "order_source",
+    "OrderMethod": "order_method",
+}
+RAW_COLUMNS = [
+    "receipt_id", "transaction_by", "transaction_time", "transaction_completed",
+    "order_type", "order_source", "order_method",
+]
+# Only an unquoted empty field is missing; a quoted empty field ("") is empty text. The
+# NUL character never occurs in an export, so no other field text is read as missing.
+CSV_OPTIONS = {
+    "nullValue": "\u0000",
+    "header": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "multiLine": "false",
+}
+
+
+def layout_schema(header) -> StructType:
+    """All-text schema named by the trimmed header fields, in file order."""
+    names, seen = [], set()
+    for i, h in enumerate(header):
+        name = (h or "").strip() or f"_c{i}"
+        while name in seen:
+            name = f"{name}_{i}"
+        seen.add(name)
+        names.append(name)
+    return StructType([StructField(n, StringType()) for n in names])
+
+
+def _canonical(df: DataFrame) -> DataFrame:
+    cols = set(df.columns)
+    completion = next((h for h in COMPLETION_HEADERS if h in cols), None)
+    picked = [F.col(f"`{h}`").alias(c) if h in cols else F.lit(None).cast("string").alias(c)
+              for h, c in HEADER_TO_COLUMN.items()]
+    picked.insert(3, (F.col(f"`{completion}`") if completion else F.lit(None).cast("string")).alias("transaction_completed"))
+    return df.select("export_id", *picked)
+
+
+def read_transaction_csv(spark: SparkSession, root: str, manifest: DataFrame) -> DataFrame:
+    """Raw transaction lines from CSV exports, matched to columns by header name.
+
+    The files of export ``k`` lie under ``root/export_id=k/``. ``manifest`` has columns
+    ``export_id`` and ``header`` (the header fields in file order, as delivered). Returns
+    export_id and the raw text columns of :data:`RAW_COLUMNS`; a column the header lacks
+    is NULL, and the completion time comes from the first accepted completion header.
+    """
+    root = root.rstrip("/")
+    layouts = manifest.groupBy("header").agg(F.collect_list("export_id").alias("ids")).collect()
+    parts = []
+    for layout in layouts:
+        paths = [f"{root}/export_id={int(i)}" for i in layout.ids]
+        df = spark.read.options(**CSV_OPTIONS).option("basePath", root).schema(layout_schema(layout.header)).csv(paths)
+        parts.append(_canonical(df.withColumn("export_id", F.col("export_id").cast("long"))))
+    if not parts:
+        empty = StructType([StructField("export_id", LongType())] + [StructField(c, StringType()) for c in RAW_COLUMNS])
+        return spark.createDataFrame([], empty)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select("export_id", *RAW_COLUMNS)
