@@ -143,6 +143,10 @@ def staff_only_in_fees(spark: SparkSession, folder: str) -> DataFrame:
     return reports.staff_only_in_fees(_sc(spark, folder))
 
 
+def receipt_match_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.receipt_match_rate(_sc(spark, folder))
+
+
 def scorecard_pages(spark: SparkSession, folder: str) -> DataFrame:
     return reports.scorecard_pages(_sc(spark, folder, exclusions=None))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpace.functions import html_escape
+from tillpace.functions import html_escape, round_half_even, trim_ws
 from tillpace.operators.ordering import rank_in_order
 from tillpace.operators.tiers import row_color
 from tillpace.plans.scorecard import SCORECARD_COLUMNS, Scorecard
@@ -122,3 +122,30 @@ def workbook_peak_table(sc: Scorecard) -> DataFrame:
     """The peak table as the workbook holds it: staff order, with its position."""
     ranked = rank_in_order(sc.peak_scorecard, [F.col("staff").asc()])
     return ranked.select("position", *SCORECARD_COLUMNS)
+
+
+def receipt_match_rate(sc: Scorecard) -> DataFrame:
+    """Per staff member with sign-ups: distinct loyalty receipts, how many match the
+    receipt of a counted transaction (any staff member), and the matched share.
+
+    Receipts are compared trimmed and exactly; a low share points at sign-ups credited
+    without a sale in the exports, or at exports that do not line up with the fee files.
+    """
+    sales = sc.filtered_transactions.select(trim_ws(F.col("receipt_id")).alias("receipt")).distinct()
+    credited = (
+        sc._exclude(sc.fee_lines.where(F.col("is_ff") & F.col("receipt").isNotNull()))
+        .select("staff", "receipt")
+        .distinct()
+    )
+    matched = credited.join(sales.withColumn("_sale", F.lit(True)), "receipt", "left")
+    per_staff = matched.groupBy("staff").agg(
+        F.count(F.lit(1)).alias("acquisitions"),
+        F.count_if(F.col("_sale").isNotNull()).alias("matched"),
+    )
+    return per_staff.select(
+        "staff",
+        "acquisitions",
+        "matched",
+        (F.col("acquisitions") - F.col("matched")).alias("unmatched"),
+        round_half_even(F.col("matched") / F.col("acquisitions"), 4).alias("match_rate"),
+    )

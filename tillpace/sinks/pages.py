@@ -6,9 +6,14 @@ because a page is one file and holds one line per staff member of its view.
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillpace.config import ACTION_NOTES
+from tillpace.functions import html_escape
+
 VIEW_TITLES = {"overall": "Staff scorecard - overall", "peak": "Staff scorecard - peak hours"}
 _HEADINGS = [
     ("left", "Staff"), ("", "Txns"), ("", "Avg time"), ("", "Within target"), ("", "Speed"),
@@ -16,7 +21,7 @@ _HEADINGS = [
 ]
 _CELLS = [
     ("left", "staff_html"), ("", "txns_text"), ("", "avg_text"), ("", "pct_text"), ("", "speed_tier"),
-    ("", "acq_text"), ("", "per100_text"), ("", "conversion_text"), ("", "acq_tier"), ("left", "action"),
+    ("", "acq_text"), ("", "per100_text"), ("", "conversion_text"), ("", "acq_tier"), ("left", "_note"),
 ]
 
 
@@ -42,6 +47,8 @@ def page_lines(rows: DataFrame, views=("overall", "peak")) -> DataFrame:
     A view without rows still gets its header and footer.
     """
     spark = rows.sparkSession
+    notes = F.create_map(*[F.lit(x) for x in chain.from_iterable(ACTION_NOTES.items())])
+    rows = rows.withColumn("_note", html_escape(F.coalesce(notes[F.col("action")], F.col("action"))))
     cells = [
         F.concat(F.lit(f'<td class="{cls}">' if cls else "<td>"), F.col(col), F.lit("</td>")) for cls, col in _CELLS
     ]

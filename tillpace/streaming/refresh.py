@@ -94,7 +94,7 @@ def read_state(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     except AnalysisException:
         return spark.createDataFrame([], schema)
     kept = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return rows.join(F.broadcast(kept), ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
+    return rows.join(kept, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
 
 class ScorecardRefresh:
@@ -179,15 +179,27 @@ class ScorecardRefresh:
 
         self._run("fee_lines", handle)
 
-    def process_exclusion_lists(self) -> None:
+    def process_metadata(self, table: str, publish: bool = True) -> None:
+        """Consume new rows of a metadata table (exports, fee files or list versions).
+
+        Their content is read in batch whenever the scorecard is finished; a new former-
+        staff list version changes the scorecard by itself, so its batches republish.
+        """
+
         def handle(batch: DataFrame, batch_id: int) -> None:
-            self.publish()
+            if publish:
+                self.publish()
 
-        self._run("exclusion_lists", handle)
+        self._run(table, handle)
+
+    def process_exclusion_lists(self) -> None:
+        self.process_metadata("exclusion_lists")
 
     def refresh(self) -> DataFrame:
         """Process every delivery that has landed, publishing after each batch, and
         return the published overall scorecard."""
+        self.process_metadata("tx_exports", publish=False)
+        self.process_metadata("fee_files", publish=False)
         self.process_transactions()
         self.process_fees()
         self.process_exclusion_lists()
