@@ -39,7 +39,7 @@ def test_normalize_name(spark):
 def test_parse_plain_number(spark):
     cases = {
         "1.5": 1.5, "2": 2.0, " 1.25 ": 1.25, "1.5E0": 1.5, "-0.4": -0.4, "1,5": None, "N/A": None,
-        "#VALUE!": None, "NaN": None, "inf": None, "": None, None: None, "1e400": None, ".5": 0.5,
+        "#VALUE!": None, "NaN": None, "inf": None, "": None, None: None, "1e400": None, ".5": None, "1.": None, "+2.5e1": 25.0,
     }
     assert one_column(spark, list(cases), parse_plain_number) == list(cases.values())
 
@@ -57,6 +57,8 @@ def test_parse_wallclock(spark):
         "0000-00-00 00:00:00": None,
         "2026-02-30 10:00:00": None,
         "2026-03-04 15:04:05.5": None,
+        "3/4/2026 15:04": None,
+        "2026-3-4 15:04:05": None,
         None: None,
     }
     assert one_column(spark, list(cases), parse_wallclock) == list(cases.values())

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tillpace.functions.text import trim_ws
 
-# A plain decimal number: optional sign, digits with an optional fraction (or a bare
-# fraction), optional exponent. Comma decimals, 'NaN', 'inf' and empty text do not match.
-PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A plain decimal number: optional sign, digits, optional fraction, optional exponent.
+# Comma decimals, bare fractions, 'NaN', 'inf' and empty text do not match.
+PLAIN_NUMBER = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 
 
 def finite_or_null(c: Column) -> Column:

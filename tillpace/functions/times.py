@@ -7,17 +7,11 @@ from pyspark.sql import functions as F
 
 from tillpace.functions.text import trim_ws
 
-# Accepted completion-time forms, as regular expressions with groups
-# (year, month, day, hour, minute, second):
+# Accepted completion-time forms, all with two-digit fields at fixed positions:
 #   2026-03-04 15:04:05, 2026-03-04T15:04:05, 03/04/2026 15:04, 03/04/2026 03:04:05 PM
 _ISO_FIXED = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
-_ISO = r"^(\d{4})-(\d{1,2})-(\d{1,2})[ T](\d{1,2}):(\d{2}):(\d{2})$"
-_US_24H = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
-_US_12H = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2}):(\d{2}) ([AaPp][Mm])$"
-
-
-def _int(parts: Column, idx: int) -> Column:
-    return F.element_at(parts, idx).try_cast("int")
+_US_24H = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$"
+_US_12H = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} [AaPp][Mm]$"
 
 
 def parse_wallclock(c: Column, trimmed: bool = False) -> Column:
@@ -33,26 +27,15 @@ def parse_wallclock(c: Column, trimmed: bool = False) -> Column:
     def part(pos: int, length: int) -> Column:
         return F.substring(t, pos, length).try_cast("int")
 
-    # Fast path for the common fixed-width form: fields at fixed positions.
-    iso_fixed = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
-    iso_parts = F.split(t, "[-T: ]")
-    iso = F.try_make_timestamp_ntz(
-        _int(iso_parts, 1), _int(iso_parts, 2), _int(iso_parts, 3),
-        _int(iso_parts, 4), _int(iso_parts, 5), _int(iso_parts, 6),
-    )
-    us_parts = F.split(t, "[/: ]")
-    us24 = F.try_make_timestamp_ntz(
-        _int(us_parts, 3), _int(us_parts, 1), _int(us_parts, 2), _int(us_parts, 4), _int(us_parts, 5), F.lit(0)
-    )
-    h12 = _int(us_parts, 4)
-    pm = F.upper(F.element_at(us_parts, 7)) == "PM"
+    # Every accepted form has its fields at fixed positions.
+    iso = F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2), part(12, 2), part(15, 2), part(18, 2))
+    us24 = F.try_make_timestamp_ntz(part(7, 4), part(1, 2), part(4, 2), part(12, 2), part(15, 2), F.lit(0))
+    h12 = part(12, 2)
+    pm = F.upper(F.substring(t, 21, 2)) == "PM"
     hour24 = F.when((h12 >= 1) & (h12 <= 12), F.pmod(h12, F.lit(12)) + F.when(pm, 12).otherwise(0))
-    us12 = F.try_make_timestamp_ntz(
-        _int(us_parts, 3), _int(us_parts, 1), _int(us_parts, 2), hour24, _int(us_parts, 5), _int(us_parts, 6)
-    )
+    us12 = F.try_make_timestamp_ntz(part(7, 4), part(1, 2), part(4, 2), hour24, part(15, 2), part(18, 2))
     return (
-        F.when(t.rlike(_ISO_FIXED), iso_fixed)
-        .when(t.rlike(_ISO), iso)
+        F.when(t.rlike(_ISO_FIXED), iso)
         .when(t.rlike(_US_24H), us24)
         .when(t.rlike(_US_12H), us12)
         .cast("timestamp_ntz")

@@ -28,16 +28,20 @@ x_tx_text AS (
 ),
 x_tx_num AS (
   SELECT *,
-         CASE WHEN regexp_full_match(dur_text, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+         CASE WHEN regexp_full_match(dur_text, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
               THEN TRY_CAST(dur_text AS DOUBLE) END AS dur0
   FROM x_tx_text
 ),
 x_tx_time AS (
-  SELECT *, coalesce(
-              try_strptime(time_text, '%Y-%m-%d %H:%M:%S'),
-              try_strptime(time_text, '%Y-%m-%dT%H:%M:%S'),
-              try_strptime(time_text, '%m/%d/%Y %H:%M'),
-              try_strptime(time_text, '%m/%d/%Y %I:%M:%S %p')) AS time_parsed
+  SELECT *, CASE
+              WHEN regexp_full_match(time_text, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN try_strptime(time_text, '%Y-%m-%d %H:%M:%S')
+              WHEN regexp_full_match(time_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN try_strptime(time_text, '%Y-%m-%dT%H:%M:%S')
+              WHEN regexp_full_match(time_text, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}')
+                THEN try_strptime(time_text, '%m/%d/%Y %H:%M')
+              WHEN regexp_full_match(time_text, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} [AaPp][Mm]')
+                THEN try_strptime(time_text, '%m/%d/%Y %I:%M:%S %p') END AS time_parsed
   FROM x_tx_num
 ),
 p_tx AS (
