@@ -8,10 +8,12 @@ from tillpace.functions import (
     glob_to_regex,
     html_escape,
     matches_nonstop,
+    micros_to_double,
     normalize_name,
     parse_plain_number,
     parse_wallclock,
     round_half_even,
+    to_micros,
 )
 
 
@@ -78,6 +80,19 @@ def test_round_half_even_on_binary_value(spark):
     assert conv[1:3] == [0.0015, 0.0014]
 
 
+def test_micros_sums_are_exact_and_order_free(spark):
+    values = [107.9, 0.1, 0.2, 0.3, -12.345678, 1e-6, None]
+    got = one_column(spark, values, to_micros, "v double")
+    assert got == [107_900_000, 100_000, 200_000, 300_000, -12_345_678, 1, None]
+    assert one_column(spark, [1e300], to_micros, "v double") == [None]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    total = df.agg(micros_to_double(F.sum(to_micros(F.col("v"))))).first()[0]
+    assert total == pytest.approx(96.154323, abs=1e-9)
+    # 0.1 + 0.2 + 0.3 summed in micros is exactly 0.6, unlike a double sum.
+    three = df.where(F.col("v").isin(0.1, 0.2, 0.3))
+    assert three.agg(micros_to_double(F.sum(to_micros(F.col("v"))))).first()[0] == 0.6
+
+
 def test_nonstop_pattern(spark):
     cases = {"NONSTOP": True, "non  stop": True, "Express Non Stop": True, "Non-Stop": False, None: False}
     assert one_column(spark, list(cases), matches_nonstop) == list(cases.values())

@@ -4,9 +4,11 @@ from tillpace.functions.html import html_escape
 from tillpace.functions.numbers import (
     finite_or_null,
     format_mmss,
+    micros_to_double,
     parse_plain_number,
     pct_of,
     round_half_even,
+    to_micros,
 )
 from tillpace.functions.text import (
     WHITESPACE_CLASS,
@@ -27,12 +29,14 @@ __all__ = [
     "hour_in",
     "html_escape",
     "matches_nonstop",
+    "micros_to_double",
     "month_start",
     "normalize_name",
     "parse_plain_number",
     "parse_wallclock",
     "pct_of",
     "round_half_even",
+    "to_micros",
     "trim_ws",
     "week_start",
 ]

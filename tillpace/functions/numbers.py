@@ -24,6 +24,22 @@ def parse_plain_number(c: Column, trimmed: bool = False) -> Column:
     return finite_or_null(value)
 
 
+# Seconds and money are summed as whole millionths in 64-bit integers: exact for inputs
+# with up to six decimals, independent of summation order, and far cheaper than wide
+# decimals. A value too large for the range becomes NULL rather than an error.
+MICROS = 1_000_000.0
+
+
+def to_micros(c: Column) -> Column:
+    """``c`` in whole millionths, rounded half to even, as a long."""
+    return F.rint(c * F.lit(MICROS)).try_cast("long")
+
+
+def micros_to_double(c: Column) -> Column:
+    """A sum of millionths back to units."""
+    return c.cast("double") / F.lit(MICROS)
+
+
 def round_half_even(c: Column, digits: int) -> Column:
     """Round a double half to even on its binary value: rint(x * 10^d) / 10^d."""
     scale = float(10**digits)

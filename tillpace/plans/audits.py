@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillpace.config import ScorecardConfig
-from tillpace.functions import normalize_name, parse_plain_number, parse_wallclock, trim_ws
+from tillpace.functions import micros_to_double, normalize_name, parse_plain_number, parse_wallclock, to_micros, trim_ws
 from tillpace.operators.channels import prefer_in_store, with_channel_flags
 from tillpace.operators.exclusion import mark_excluded
 from tillpace.operators.ordering import previous_in_order
@@ -22,8 +22,6 @@ from tillpace.sources.fees import accepted_fee_files
 from tillpace.sources.tables import TXN_TIMES_SCHEMA, RawTables
 from tillpace.sources.transactions import export_completion_column
 
-CASH_DECIMAL = "decimal(38,6)"
-
 
 def _count(cond) -> F.Column:
     return F.sum(F.when(cond, F.col("_copies")).otherwise(0)).cast("long")
@@ -177,12 +175,12 @@ def fee_name_audit(sc: Scorecard) -> DataFrame:
     """Per fee name (NULL its own value): loyalty flag, lines, distinct receipts, cash."""
     per_receipt = sc.fee_lines.groupBy("fee_name", "is_ff", "receipt").agg(
         F.count(F.lit(1)).alias("_lines"),
-        F.sum(F.col("cash_value").try_cast(CASH_DECIMAL)).alias("_cash"),
+        F.sum(to_micros(F.col("cash_value"))).alias("_cash"),
     )
     return per_receipt.groupBy("fee_name", "is_ff").agg(
         F.sum("_lines").cast("long").alias("lines"),
         F.count(F.col("receipt")).alias("receipts"),
-        F.coalesce(F.sum("_cash"), F.lit(0)).cast("double").alias("cash_total"),
+        micros_to_double(F.coalesce(F.sum("_cash"), F.lit(0))).alias("cash_total"),
     ).select("fee_name", "is_ff", "lines", "receipts", "cash_total")
 
 
@@ -303,11 +301,11 @@ def ff_refund_lines(sc: Scorecard) -> DataFrame:
     """Per staff member: negative loyalty-fee lines, their total and distinct receipts."""
     refunds = _kept_loyalty_lines(sc).where(F.col("cash_value") < 0)
     per_receipt = refunds.groupBy("staff", "receipt").agg(
-        F.count(F.lit(1)).alias("_lines"), F.sum(F.col("cash_value").try_cast(CASH_DECIMAL)).alias("_cash")
+        F.count(F.lit(1)).alias("_lines"), F.sum(to_micros(F.col("cash_value"))).alias("_cash")
     )
     return per_receipt.groupBy("staff").agg(
         F.sum("_lines").cast("long").alias("refund_lines"),
-        F.sum("_cash").cast("double").alias("refund_total"),
+        micros_to_double(F.sum("_cash")).alias("refund_total"),
         F.count(F.col("receipt")).alias("refund_receipts"),
     )
 
