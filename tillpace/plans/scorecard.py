@@ -29,7 +29,7 @@ from tillpace.operators.acquisitions import (
     staff_fee_metrics,
 )
 from tillpace.operators.channels import any_in_store, drop_delivery_and_nonstop, prefer_in_store
-from tillpace.operators.exclusion import drop_excluded
+from tillpace.operators.exclusion import drop_excluded, drop_excluded_rows
 from tillpace.operators.quartiles import exact_quantiles
 from tillpace.operators.speed import finish_speed, merge_partials, speed_partials
 from tillpace.operators.tiers import acq_tier, conversion_rate, rate_per_100, recommendation
@@ -159,21 +159,16 @@ class Scorecard:
         timed = self.kept_partials.where(F.col("day").isNotNull())
         return merge_partials(timed, ["staff", "in_store", "day"], self.config.sweep_targets)
 
-    @cached_property
-    def excluded_spellings(self) -> DataFrame:
-        """Raw staff texts of transactions whose normalised form is a former-staff name,
-        found once per spelling from the partials rather than once per row."""
-        spellings = self.partials.select("staff").distinct()
-        if self.exclusions is None:
-            return spellings.where(F.lit(False))
-        return spellings.join(drop_excluded(spellings, self.exclusions), "staff", "left_anti")
-
     @cached_property
     def filtered_transactions(self) -> DataFrame:
         """Row-level transactions that count for the scorecard, with ``is_peak``."""
+        # Former staff are dropped in place, without shuffling the rows: their raw
+        # spellings are found once from the partials and broadcast behind a size check.
         kept = prefer_in_store(self.channel_rows, self.in_store_test)
         if self.exclusions is not None:
-            kept = kept.join(self.excluded_spellings, "staff", "left_anti")
+            kept = drop_excluded_rows(
+                kept, self.exclusions, self.partials, self.config.max_broadcast_spellings
+            )
         return kept.withColumn("is_peak", hour_in(F.col("completed_at"), self.config.peak_hours)).select(
             *FILTERED_COLUMNS
         )
