@@ -1,0 +1,17 @@
+"""Joins of large row tables with small lookup tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def checked_lookup(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` hinted for broadcast when a count shows at most ``max_rows`` rows.
+
+    A broadcast lookup leaves the large side where its scan put it, so a key that holds a
+    large share of the rows is aggregated map-side instead of landing in one task. Above
+    the bound ``df`` is returned as it is and the join is left to adaptive execution
+    (sort-merge with skew splitting).
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df

@@ -14,6 +14,7 @@ from tillpace.config import ScorecardConfig
 from tillpace.functions import micros_to_double, normalize_name, parse_plain_number, parse_wallclock, to_micros, trim_ws
 from tillpace.operators.channels import prefer_in_store, with_channel_flags
 from tillpace.operators.exclusion import mark_excluded
+from tillpace.operators.joins import checked_lookup
 from tillpace.operators.ordering import previous_in_order
 from tillpace.operators.speed import merge_partials
 from tillpace.plans.scorecard import Scorecard
@@ -194,9 +195,10 @@ def late_transaction_rows(sc: Scorecard) -> DataFrame:
         F.to_date("received_at"),
         "prev_received_at",
     )
+    lookup = checked_lookup(exports.select("export_id", "prev_received_at"), sc.config.max_broadcast_files)
     per_export = (
         sc.parsed_transactions.select("export_id", "completed_at")
-        .join(exports.select("export_id", "prev_received_at"), "export_id")
+        .join(lookup, "export_id")
         .groupBy("export_id")
         .agg(
             F.count(F.lit(1)).alias("rows"),
@@ -226,9 +228,10 @@ def late_fee_lines(sc: Scorecard) -> DataFrame:
         F.to_date("received_at"),
         "prev_received_at",
     )
+    lookup = checked_lookup(files.select("file_id", "prev_received_at"), sc.config.max_broadcast_files)
     per_file = (
         sc.fee_lines.select("file_id", "fee_at")
-        .join(files.select("file_id", "prev_received_at"), "file_id")
+        .join(lookup, "file_id")
         .groupBy("file_id")
         .agg(
             F.count(F.lit(1)).alias("lines"),
