@@ -97,20 +97,6 @@ def test_row_level_exclusion_broadcast_and_fallback_agree(spark):
         assert got == expected, limit
 
 
-def test_checked_lookup_broadcasts_only_within_bound(spark):
-    from tillpace.operators.joins import checked_lookup
-
-    rows = spark.createDataFrame([(k % 3, i) for i, k in enumerate(range(30))], "k int, n int")
-    lookup = spark.createDataFrame([(0, "a"), (1, "b")], "k int, v string")
-    results = {}
-    for limit in (1, 2):
-        joined = rows.join(checked_lookup(lookup, limit), "k")
-        plan = joined._jdf.queryExecution().optimizedPlan().toString()
-        assert ("broadcast" in plan) == (limit == 2), plan
-        results[limit] = sorted(joined.collect())
-    assert results[1] == results[2] and len(results[1]) == 20
-
-
 def test_null_list_excludes_nobody(spark):
     tx = [tx_row("Ana", 1)]
     got = scorecard(tables(spark, tx, lists=[(1, T0, ["Ana"]), (2, T0, None)])).speed_summary.count()

@@ -101,8 +101,6 @@ class ScorecardConfig:
     # Most raw staff spellings of former staff that row-level filters broadcast; above
     # it they normalise each row against the (one-version) name list instead.
     max_broadcast_spellings: int = 100_000
-    # Most delivered files (exports or fee workbooks) broadcast as a lookup for their rows.
-    max_broadcast_files: int = 100_000
 
     def with_peak_hours(self, hours) -> "ScorecardConfig":
         return replace(self, peak_hours=tuple(int(h) for h in hours))
