@@ -81,22 +81,6 @@ def test_exclusions_use_latest_version_and_exact_normal_form(spark):
     assert got == ["Ana B .", "Other"]
 
 
-def test_row_level_exclusion_broadcast_and_fallback_agree(spark):
-    from pyspark.sql import functions as F
-
-    from tillpace.operators.exclusion import drop_excluded, drop_excluded_rows
-
-    staff = ["Ana B", "Ana B .", "ana   b", "ZED", "Zed!", "Other", "", None, "Ana B", "zed"]
-    rows = spark.createDataFrame([(s, i) for i, s in enumerate(staff)], "staff string, n int")
-    names = spark.createDataFrame([("ana b",), ("zed",), ("",)], "name string")
-    spellings = rows.groupBy("staff").agg(F.count(F.lit(1)).alias("rows"))
-    expected = sorted(r.n for r in drop_excluded(rows, names).collect())
-    assert expected == [1, 5]
-    for limit in (0, 1, 100):
-        got = sorted(r.n for r in drop_excluded_rows(rows, names, spellings, limit).collect())
-        assert got == expected, limit
-
-
 def test_null_list_excludes_nobody(spark):
     tx = [tx_row("Ana", 1)]
     got = scorecard(tables(spark, tx, lists=[(1, T0, ["Ana"]), (2, T0, None)])).speed_summary.count()

@@ -98,9 +98,6 @@ class ScorecardConfig:
     # ... and only for staff who have a loyalty fee overall.
     peak_requires_overall: bool = False
     sweep_targets: tuple[int, ...] = field(default=(60, 90, 120))
-    # Most raw staff spellings of former staff that row-level filters broadcast; above
-    # it they normalise each row against the (one-version) name list instead.
-    max_broadcast_spellings: int = 100_000
 
     def with_peak_hours(self, hours) -> "ScorecardConfig":
         return replace(self, peak_hours=tuple(int(h) for h in hours))

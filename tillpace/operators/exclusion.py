@@ -32,25 +32,3 @@ def mark_excluded(df: DataFrame, names: DataFrame, staff_col: str = "staff") ->
         .withColumn("excluded", F.coalesce(F.col("excluded"), F.lit(False)))
         .drop(key)
     )
-
-
-def drop_excluded_rows(
-    rows: DataFrame, names: DataFrame, spellings: DataFrame, max_broadcast: int, staff_col: str = "staff"
-) -> DataFrame:
-    """Row-level removal of former staff that never shuffles the rows.
-
-    ``spellings`` holds the raw staff texts of ``rows`` at staff grain (any table with
-    ``staff_col``). The texts whose normalised form is listed are found once per
-    spelling. When there are at most ``max_broadcast`` of them, that checked set is
-    broadcast and each row costs one hash probe; above it, each row is normalised and
-    probed against the name list, which one list version bounds. Both keep the same rows.
-    """
-    matched = (
-        mark_excluded(spellings.select(staff_col).distinct(), names, staff_col)
-        .where(F.col("excluded"))
-        .select(F.col(staff_col).alias("_spelling"))
-    )
-    if matched.count() > max_broadcast:
-        return drop_excluded(rows, names, staff_col)
-    probe = F.broadcast(matched)
-    return rows.join(probe, rows[staff_col].eqNullSafe(probe["_spelling"]), "left_anti")
