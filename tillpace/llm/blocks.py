@@ -48,6 +48,7 @@ class TextBlock:
 
     data: np.ndarray
     offsets: np.ndarray
+    _rolling: tuple[np.ndarray, np.ndarray] | None = None
 
     @staticmethod
     def of(texts: pa.Array) -> "TextBlock":
@@ -88,9 +89,12 @@ class TextBlock:
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """64-bit hashes of byte ranges; equal ranges have equal hashes anywhere."""
-        n = len(self.data)
-        rolling = np.concatenate([[np.uint64(0)], np.cumsum(_BYTE_CODES[self.data] * _powers(_BASE, n)[:n], dtype=np.uint64)])
-        return mix((rolling[ends] - rolling[starts]) * _powers(_BASE_INVERSE, n)[starts] + (ends - starts).astype(np.uint64))
+        if self._rolling is None:
+            n = len(self.data)
+            sums = np.cumsum(_BYTE_CODES[self.data] * _powers(_BASE, n)[:n], dtype=np.uint64)
+            self._rolling = np.concatenate([[np.uint64(0)], sums]), _powers(_BASE_INVERSE, n)
+        rolling, inverse = self._rolling
+        return mix((rolling[ends] - rolling[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
 
 
 def join_hashes(left: np.ndarray, right: np.ndarray) -> np.ndarray:

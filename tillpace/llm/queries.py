@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpace.llm.blocks import fold
+from tillpace.llm.languages import language_predictions
 from tillpace.llm.minhash import near_duplicate_groups
 from tillpace.llm.packing import pack_documents
 from tillpace.llm.personal_data import BASE_PATTERNS, personal_data, span_list
+from tillpace.llm.pieces import piece_digests
 from tillpace.llm.repetition import repetition_quality
 from tillpace.llm.sharding import ring_shards
 from tillpace.llm.toxicity import toxicity_scores
@@ -54,3 +56,15 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     kinds = F.transform(base, lambda s: s["kind"])
     counts = [(F.size(base) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in BASE_PATTERNS]
     return found.select("row.doc_id", *counts, F.sha2(span_list(base), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document; a fifth of the known ones is held out."""
+    docs = _table(spark, folder, "documents")
+    found = language_predictions(docs.select("doc_id", "text"), docs.where(fold("doc_id", 5) != 0), keep=["doc_id"])
+    return found.select("doc_id", F.coalesce(fold("doc_id", 5) == 0, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's piece ids and of the text decoded from them."""
+    return piece_digests(_table(spark, folder, "documents").select("doc_id", "text"), keep=["doc_id"])
