@@ -12,8 +12,8 @@ import hashlib
 import heapq
 import os
 import re
+import struct
 
-import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -36,7 +36,7 @@ def read_model(path: str | None = None) -> bytes:
 class PieceVocabulary:
     """Encodes texts as ``sentencepiece`` does; keeps up to ``most`` words."""
 
-    def __init__(self, model: bytes, most: int = 500_000):
+    def __init__(self, model: bytes, most: int = 800_000):
         self.library = sp = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.text = [sp.id_to_piece(i) for i in range(sp.get_piece_size())]
         reserved = {i for i in range(len(self.text)) if sp.is_byte(i) or sp.is_control(i) or sp.is_unknown(i)}
@@ -60,26 +60,22 @@ class PieceVocabulary:
         symbols: list[str | None] = list(word)
         n, ids, score = len(symbols), self.ids, self.score
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
-        agenda: list[tuple[float, int, int, str]] = []
-
-        def propose(left: int, right: int) -> None:
-            if left >= 0 and right < n:
-                joined = symbols[left] + symbols[right]
-                if (i := ids.get(joined)) is not None:
-                    heapq.heappush(agenda, (-score[i], left, right, joined))
-
-        for left in range(n - 1):
-            propose(left, left + 1)
+        pairs = [(left, ids.get(symbols[left] + symbols[left + 1])) for left in range(n - 1)]
+        agenda = [(-score[i], left, left + 1, self.text[i]) for left, i in pairs if i is not None]
+        heapq.heapify(agenda)
         while agenda:
             _, left, right, joined = heapq.heappop(agenda)
             if symbols[left] is None or symbols[right] is None or symbols[left] + symbols[right] != joined:
                 continue  # one of the two has been merged meanwhile
             symbols[left], symbols[right] = joined, None
-            after[left] = after[right]
-            if after[right] < n:
-                before[after[right]] = left
-            propose(before[left], left)
-            propose(left, after[left])
+            right = after[left] = after[right]
+            if right < n:
+                before[right] = left
+                if (i := ids.get(joined + symbols[right])) is not None:
+                    heapq.heappush(agenda, (-score[i], left, right, self.text[i]))
+            left = before[left]
+            if left >= 0 and (i := ids.get(symbols[left] + joined)) is not None:
+                heapq.heappush(agenda, (-score[i], left, after[left], self.text[i]))
         out: list[int] = []
         for symbol in symbols:
             if symbol is not None:
@@ -89,6 +85,8 @@ class PieceVocabulary:
 
     def join(self, ids: list[int]) -> str:
         """The text of ids, spaces still as marks made plain; broken bytes become U+FFFD."""
+        if self.byte_of.keys().isdisjoint(ids):
+            return "".join([self.text[i] for i in ids]).replace(MARK, " ")
         out = bytearray()
         for i in ids:
             out += bytes([self.byte_of[i]]) if i in self.byte_of else self.text[i].replace(MARK, " ").encode()
@@ -102,7 +100,7 @@ class PieceVocabulary:
             ids = self.merge(word)
             if ids != expected and word != MARK:  # the library encodes an empty text as nothing
                 raise ValueError(f"pieces of {word[:80]!r} differ from the library's")
-            self._words[word] = np.array(ids, "<u4").tobytes(), self.join(ids).encode()
+            self._words[word] = struct.pack(f"<{len(ids)}I", *ids), self.join(ids).encode()
 
     def encode(self, texts: list[str]) -> tuple[list[bytes], list[bytes]]:
         """Little-endian 32-bit ids of each text, and the texts decoded from them."""
@@ -138,7 +136,7 @@ def piece_digests(docs: DataFrame, model: str | None = None, keep: list[str] | N
 
     def make():
         pieces = PieceVocabulary.shared(data.value)
-        begin, end = (np.array([i], "<u4").tobytes() for i in (pieces.library.bos_id(), pieces.library.eos_id()))
+        begin, end = (struct.pack("<I", i) for i in (pieces.library.bos_id(), pieces.library.eos_id()))
 
         def run(texts: pa.Array) -> dict[str, object]:
             ids, plain = pieces.encode([t or "" for t in texts.to_pylist()])

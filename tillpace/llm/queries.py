@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpace.llm.blocks import fold
+from tillpace.llm.hashed_search import nearest_vectors
+from tillpace.llm.interpolation import interpolated_scores
 from tillpace.llm.languages import language_predictions
 from tillpace.llm.minhash import near_duplicate_groups
 from tillpace.llm.packing import pack_documents
@@ -68,3 +70,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's piece ids and of the text decoded from them."""
     return piece_digests(_table(spark, folder, "documents").select("doc_id", "text"), keep=["doc_id"])
+
+
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every document under a model that learns from nine tenths of them."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", (fold("doc_id", 10) != 0).alias("learn"))
+    return interpolated_scores(docs).select("doc_id", F.coalesce(fold("doc_id", 10) == 0, F.lit(False)).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    return nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
