@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from tillpace.llm.blocks import TextBlock, join_hashes, pieces, stored
 
-BATCH_BYTES = 12 << 20
-PART_KEYS = 1 << 20  # keys summed in one task, about
+BATCH_BYTES = 6 << 20
+PART_KEYS = 1 << 19  # keys summed in one task, about
 END, START = np.uint64(0x1F0E5B3D2C4A6978), np.uint64(0x7A6B5C4D3E2F1001)
 GRID = 4  # steps an octave in which probabilities are tallied for learning weights
 _ZSTD = pa.Codec("zstd", 1)
