@@ -2,8 +2,11 @@
 
 import datetime as dt
 import tempfile
+from types import SimpleNamespace
+from unittest.mock import patch
 
 from builders import FEE_HEADER, HEADER, fee_row, tx_row
+from pyspark.sql import functions as F
 
 from tillpace import scorecard
 from tillpace.sources.tables import SCHEMAS, RawTables
@@ -57,7 +60,13 @@ def test_refresh_equals_batch_across_increments_and_restarts(spark):
     refresh = ScorecardRefresh(spark, folders)
     assert _rows(refresh.refresh()) == _rows(batch.overall_scorecard)
     assert _rows(refresh.scorecard().peak_scorecard) == _rows(batch.peak_scorecard)
-    # A batch written twice (a retry) is read once.
-    saved = refresh.saved_speed_state()
-    append_state(saved, folders.state("speed_partials"), 0)
+    # A batch written twice (a retry) is read once, whichever attempt comes first by id.
+    path = folders.state("speed_partials")
+    first = spark.read.parquet(path).where("batch_id = 0").drop("batch_id", "attempt").checkpoint()
+    for attempt in ("0" * 32, "f" * 32):
+        with patch("tillpace.streaming.refresh.uuid.uuid4", return_value=SimpleNamespace(hex=attempt)):
+            append_state(first, path, 0)
+    assert _rows(ScorecardRefresh(spark, folders).scorecard().overall_scorecard) == _rows(batch.overall_scorecard)
+    # An attempt that broke off before it was marked complete changes nothing.
+    first.limit(1).withColumns({"batch_id": F.lit(0), "attempt": F.lit("00")}).write.mode("append").partitionBy("batch_id", "attempt").parquet(path)
     assert _rows(ScorecardRefresh(spark, folders).scorecard().overall_scorecard) == _rows(batch.overall_scorecard)

@@ -54,7 +54,7 @@ ACTION_NOTES = {
     "pitch_more": "Fast at the till: offer the loyalty programme to every customer.",
     "trim_time": "Strong sign-ups: keep the offer, save a few seconds per sale.",
     "improve_both": "Work on speed and on the offer together; review in a week.",
-    "speed_training": "Good sign-ups but slow: targeted speed practice.",
+    "speed_training": "Customers sign up, but they wait too long: watch three sales together and pick one step to shorten.",
     "formal_plan": "Below target on both: two-week improvement plan with check-ins.",
     "monitor": "Too few transactions to judge yet; look again next period.",
     "review": "Review by hand.",

@@ -8,7 +8,7 @@ from tillpace.functions.numbers import (
     parse_plain_number,
     pct_of,
     round_half_even,
-    to_micros,
+    sum_micros,
 )
 from tillpace.functions.text import (
     WHITESPACE_CLASS,
@@ -36,7 +36,7 @@ __all__ = [
     "parse_wallclock",
     "pct_of",
     "round_half_even",
-    "to_micros",
+    "sum_micros",
     "trim_ws",
     "week_start",
 ]

@@ -24,15 +24,23 @@ def parse_plain_number(c: Column, trimmed: bool = False) -> Column:
     return finite_or_null(value)
 
 
-# Seconds and money are summed as whole millionths in 64-bit integers: exact for inputs
-# with up to six decimals, independent of summation order, and far cheaper than wide
-# decimals. A value too large for the range becomes NULL rather than an error.
+# Seconds and money are summed as whole millionths: exact for inputs with up to six
+# decimals and independent of summation order. Ordinary values are summed as 64-bit
+# integers, which are far cheaper than wide decimals; larger ones as decimals.
 MICROS = 1_000_000.0
-
-
-def to_micros(c: Column) -> Column:
-    """``c`` in whole millionths, rounded half to even, as a long."""
-    return F.rint(c * F.lit(MICROS)).try_cast("long")
+ORDINARY = 1e12  # millionths; nine million values of this size still fit a long
+LARGEST = 1e30  # millionths; anything beyond counts as this much
+
+
+def sum_micros(c: Column) -> Column:
+    """The sum of ``c`` in whole millionths, each rounded half to even, as decimal(38,0)."""
+    micros = F.rint(c * F.lit(MICROS))
+    ordinary = F.abs(micros) < ORDINARY
+    large = F.greatest(F.least(micros, F.lit(LARGEST)), F.lit(-LARGEST)).cast("decimal(38,0)")
+    small_sum = F.sum(F.when(ordinary, micros.cast("long"))).cast("decimal(38,0)")
+    large_sum = F.sum(F.when(~ordinary, large))
+    total = F.coalesce(small_sum, F.lit(0).cast("decimal(38,0)")) + F.coalesce(large_sum, F.lit(0).cast("decimal(38,0)"))
+    return F.when(small_sum.isNotNull() | large_sum.isNotNull(), total).cast("decimal(38,0)")
 
 
 def micros_to_double(c: Column) -> Column:

@@ -9,16 +9,19 @@ plan functions directly to reuse one across several outputs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillpace.config import ScorecardConfig
 from tillpace.plans import audits, reports, trends
 from tillpace.plans.scorecard import Scorecard
-from tillpace.session import new_work_folder
+from tillpace.session import new_work_folder, snapshot
 from tillpace.sinks.pages import write_pages
 from tillpace.sinks.tables import publish_tables, read_published
 from tillpace.sources import exclusions as excl
 from tillpace.sources import fees, transactions
+from tillpace.sources.raw_files import decoded_workbooks, file_intake, raw_tables, transaction_lines
 from tillpace.sources.tables import load_tables
+from tillpace.sources.workbooks import workbook_lines
 
 LUNCH_HOURS = (11, 12, 13)
 
@@ -148,7 +151,10 @@ def receipt_match_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scorecard_pages(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.scorecard_pages(_sc(spark, folder, exclusions=None))
+    """Writes both report pages to a new work folder and returns their rows."""
+    rows = snapshot(reports.scorecard_pages(_sc(spark, folder, exclusions=None)))
+    write_pages(rows, new_work_folder(spark, "pages"))
+    return rows
 
 
 def run_scorecard_workbook(spark: SparkSession, folder: str, output: str) -> str:
@@ -172,6 +178,51 @@ def scorecard_workbook(spark: SparkSession, folder: str) -> DataFrame:
     return read_published(spark, output, "overall")
 
 
+def run_scorecard_from_raw_files(files: DataFrame, output: str) -> str:
+    """Build the whole report from delivered files (file_id, path, received_at, content).
+
+    Publishes the overall, peak and thresholds tables and the skipped files with the
+    reasons. Returns the published run id.
+    """
+    tables, decoded = raw_tables(files)
+    sc = Scorecard(tables)
+    intake = file_intake(files, tables, decoded, sc.parsed_transactions)
+    return publish_tables(
+        {"overall": sc.overall_scorecard, "peak": sc.peak_scorecard, "thresholds": sc.scorecard_thresholds,
+         "skipped_files": intake.where(F.col("reason").isNotNull())},
+        output,
+    )
+
+
+def scorecard_from_raw_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The published overall and peak scorecards of the files delivered to ``folder``."""
+    output = new_work_folder(spark, "raw-scorecard")
+    run_scorecard_from_raw_files(_raw_files(spark, folder), output)
+    views = [read_published(spark, output, v).select(F.lit(v).alias("view"), "*") for v in ("overall", "peak")]
+    return views[0].unionByName(views[1])
+
+
+def raw_file_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows read from each delivered file, or why it was skipped."""
+    files = _raw_files(spark, folder)
+    tables, decoded = raw_tables(files)
+    return file_intake(files, tables, decoded, Scorecard(tables).parsed_transactions)
+
+
+def decode_fee_workbooks(spark: SparkSession, folder: str) -> DataFrame:
+    """Fee lines of the delivered workbooks that can be read whole."""
+    return workbook_lines(decoded_workbooks(_raw_files(spark, folder)))
+
+
+def read_transaction_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw transaction lines of the delivered CSV exports, matched by header name."""
+    return transaction_lines(_raw_files(spark, folder))
+
+
+def _raw_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder.rstrip('/')}/raw_files.parquet")
+
+
 def run_workbook_tables(spark: SparkSession, folder: str, output: str) -> str:
     """Write the three tables in staff order with positions, replacing earlier ones."""
     sc = _sc(spark, folder)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpace.functions import micros_to_double, to_micros
+from tillpace.functions import micros_to_double, sum_micros
 
 
 def receipt_rollup(fee_lines: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def receipt_rollup(fee_lines: DataFrame) -> DataFrame:
     return fee_lines.groupBy("staff", "receipt").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(ff).alias("ff_lines"),
-        F.sum(F.when(ff, to_micros(F.col("cash_value")))).alias("ff_cash"),
+        sum_micros(F.when(ff, F.col("cash_value"))).alias("ff_cash"),
         F.min(F.when(ff, F.col("fee_at"))).alias("ff_first"),
         F.max(F.when(ff, F.col("fee_at"))).alias("ff_last"),
         F.count_if(ff & peak).alias("ff_peak_lines"),

@@ -3,7 +3,7 @@
 Partials (row count, timed rows, exact seconds sum, rows within target) can be summed in
 any grouping and any order, so one pass over the transactions serves the overall view,
 the peak view, the in-store test and incremental refreshes. Seconds are summed as whole
-millionths in integers so the mean, and the tiers cut on it, do not depend on
+millionths so the mean, and the tiers cut on it, do not depend on
 partitioning.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillpace.config import GRAY, GREEN, RED, YELLOW, ScorecardConfig
-from tillpace.functions import format_mmss, round_half_even, to_micros
+from tillpace.functions import format_mmss, round_half_even, sum_micros
 
 
 def speed_partial_aggs(config: ScorecardConfig, extra_targets=(), time_span: str | None = None) -> list[Column]:
@@ -25,7 +25,7 @@ def speed_partial_aggs(config: ScorecardConfig, extra_targets=(), time_span: str
     aggs = [
         F.count(F.lit(1)).alias("rows"),
         F.count(secs).alias("timed_rows"),
-        F.sum(to_micros(secs)).alias("seconds_micros"),
+        sum_micros(secs).alias("seconds_micros"),
         F.count_if(secs <= config.target_seconds).alias("within_target"),
     ]
     aggs += [F.count_if(secs <= float(t)).alias(f"within_{int(t)}") for t in extra_targets]

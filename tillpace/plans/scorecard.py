@@ -2,7 +2,7 @@
 
 Plan shape. Transactions are read once, typed, stripped of deliveries and non-stop
 orders, and aggregated straight away into speed partials keyed by (staff, in-store flag,
-hour of day). Those partials hold at most 50 rows per staff member, so everything after
+hour of day). Those partials hold at most 50 rows per staff spelling, so everything after
 that point - the whole-table in-store test, the removal of former staff, the overall and
 peak speed summaries - runs on a tiny table. Fee lines are read once and rolled up to
 (staff, receipt), then to staff. Former staff are removed at staff grain, which is the
@@ -33,6 +33,7 @@ from tillpace.operators.exclusion import drop_excluded
 from tillpace.operators.quartiles import exact_quantiles
 from tillpace.operators.speed import finish_speed, merge_partials, speed_partials
 from tillpace.operators.tiers import acq_tier, conversion_rate, rate_per_100, recommendation
+from tillpace.session import snapshot
 from tillpace.sources.exclusions import current_exclusions
 from tillpace.sources.fees import parse_fee_lines, with_fee_peak_flag
 from tillpace.sources.tables import RawTables
@@ -80,8 +81,8 @@ class Scorecard:
 
     ``exclusions`` is a DataFrame with a ``name`` column of normalised former-staff
     names, ``"current"`` for the latest list version, or ``None`` to exclude nobody
-    (as the report pages do). Every property is a lazy DataFrame; nothing runs until an
-    action or a write.
+    (as the report pages do). The small tables that several views share are computed when
+    first needed and belong to this object, so a new one always reads its inputs anew.
     """
 
     def __init__(
@@ -129,29 +130,34 @@ class Scorecard:
             )
         else:
             partials = channel_partials(self.channel_rows, self.config)
-        # Much smaller than the transactions and read by several branches of every view;
-        # keeping it lets the transactions be scanned and parsed once.
-        return partials.persist()
+        return snapshot(partials)
 
     @cached_property
     def hour_partials(self) -> DataFrame:
-        """Speed partials per (staff, in_store, hour), before exclusions."""
-        return merge_partials(self.partials, ["staff", "in_store", "hour"], self.config.sweep_targets)
+        """Speed partials per (staff, in_store, hour), before exclusions.
+
+        Much smaller than the transactions and read by several branches of every scorecard;
+        computing it once lets the transactions be scanned and parsed once.
+        """
+        keys = ["staff", "in_store", "hour"]
+        if self._given_partials is not None:
+            return merge_partials(self.partials, keys, self.config.sweep_targets)
+        return snapshot(speed_partials(self.channel_rows, keys, self.config, self.config.sweep_targets))
 
     @cached_property
     def in_store_test(self) -> DataFrame:
         """One row: any_in_store, in_store_rows, other_rows (before exclusions)."""
-        return any_in_store(self.partials, rows_col="rows")
+        return any_in_store(self.hour_partials, rows_col="rows")
 
     @cached_property
     def kept_partials(self) -> DataFrame:
-        """Partials after the in-store preference and the removal of former staff."""
-        return self._exclude(prefer_in_store(self.partials, self.in_store_test))
+        """Day partials after the in-store preference and the removal of former staff."""
+        return self._exclude(prefer_in_store(self.partials, any_in_store(self.partials, rows_col="rows")))
 
     @cached_property
     def kept_hour_partials(self) -> DataFrame:
         """Hour partials after the in-store preference and the removal of former staff."""
-        return merge_partials(self.kept_partials, ["staff", "in_store", "hour"], self.config.sweep_targets)
+        return self._exclude(prefer_in_store(self.hour_partials, self.in_store_test))
 
     @cached_property
     def kept_day_partials(self) -> DataFrame:
@@ -159,21 +165,10 @@ class Scorecard:
         timed = self.kept_partials.where(F.col("day").isNotNull())
         return merge_partials(timed, ["staff", "in_store", "day"], self.config.sweep_targets)
 
-    @cached_property
-    def excluded_spellings(self) -> DataFrame:
-        """Raw staff texts of transactions whose normalised form is a former-staff name,
-        found once per spelling from the partials rather than once per row."""
-        spellings = self.partials.select("staff").distinct()
-        if self.exclusions is None:
-            return spellings.where(F.lit(False))
-        return spellings.join(drop_excluded(spellings, self.exclusions), "staff", "left_anti")
-
     @cached_property
     def filtered_transactions(self) -> DataFrame:
         """Row-level transactions that count for the scorecard, with ``is_peak``."""
-        kept = prefer_in_store(self.channel_rows, self.in_store_test)
-        if self.exclusions is not None:
-            kept = kept.join(self.excluded_spellings, "staff", "left_anti")
+        kept = self._exclude(prefer_in_store(self.channel_rows, any_in_store(self.channel_rows)))
         return kept.withColumn("is_peak", hour_in(F.col("completed_at"), self.config.peak_hours)).select(
             *FILTERED_COLUMNS
         )
@@ -212,7 +207,7 @@ class Scorecard:
     @cached_property
     def fee_metrics(self) -> DataFrame:
         """Per staff member (former staff removed): every fee count the views use."""
-        metrics = staff_fee_metrics(self.receipt_rollup).persist()
+        metrics = snapshot(staff_fee_metrics(self.receipt_rollup))
         return self._exclude(metrics)
 
     @cached_property

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for a local session: UTC session zone (the jobs use zone-free timestamps, and
 # this keeps any zone-aware display from shifting hours), adaptive execution with skew
@@ -43,9 +43,21 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="run-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir()
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def snapshot(df: DataFrame) -> DataFrame:
+    """The rows computed once and kept in the shared checkpoint folder.
+
+    Unlike a cached table, a snapshot belongs to the returned DataFrame alone: a later run
+    over changed inputs never meets it, and losing an executor doesn't lose it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder path under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -42,8 +42,3 @@ def current_exclusions(exclusion_lists: DataFrame) -> DataFrame:
         .select("version", normalize_name(F.col("raw")).alias("name"))
         .distinct()
     )
-
-
-def no_exclusions(exclusion_lists: DataFrame) -> DataFrame:
-    """An empty name list with the schema of :func:`current_exclusions`."""
-    return current_exclusions(exclusion_lists).where(F.lit(False))

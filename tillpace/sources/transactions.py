@@ -82,8 +82,3 @@ def parse_transactions(
         "order_source",
         "order_method",
     )
-
-
-def with_peak_flag(df: DataFrame, hours, ts: str = "completed_at") -> DataFrame:
-    """Add ``is_peak``: the hour of ``ts`` is one of ``hours``; NULL times are never peak."""
-    return df.withColumn("is_peak", hour_in(F.col(ts), hours))

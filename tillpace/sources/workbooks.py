@@ -18,6 +18,7 @@ import datetime as dt
 import io
 import re
 import zipfile
+import zlib
 import xml.etree.ElementTree as ET
 
 import pyarrow as pa
@@ -54,6 +55,11 @@ _EPOCH_1904 = dt.datetime(1904, 1, 1)
 _CELL_REF = re.compile(r"([A-Z]+)")
 
 
+# What reading a file that is cut short, damaged inside, encrypted or no workbook can raise.
+DAMAGE = (ArithmeticError, AttributeError, EOFError, LookupError, NotImplementedError, OSError, RuntimeError, TypeError,
+          ValueError, ET.ParseError, zipfile.BadZipFile, zlib.error)
+
+
 class RejectedFile(Exception):
     """A workbook that cannot be used, with the reason."""
 
@@ -127,11 +133,16 @@ def _as_time(v, date1904: bool):
     if v is None:
         return None
     if isinstance(v, float):
-        micros = round(v * 86_400_000_000)
-        return (_EPOCH_1904 if date1904 else _EPOCH_1900) + dt.timedelta(microseconds=micros)
+        # Serial days hold about 15 digits, so finer parts than milliseconds are noise.
+        if v < 0:
+            return None
+        try:
+            return (_EPOCH_1904 if date1904 else _EPOCH_1900) + dt.timedelta(milliseconds=round(v * 86_400_000))
+        except (OverflowError, ValueError):
+            return None
     text = str(v).strip()
     try:
-        return dt.datetime.fromisoformat(text)
+        return dt.datetime.fromisoformat(text).replace(tzinfo=None)
     except ValueError:
         return None
 
@@ -160,7 +171,7 @@ def decode_workbook(content: bytes, sheet: str = "Report") -> list[dict]:
         rows = list(_cells(zf, path, shared))
     except RejectedFile:
         raise
-    except (KeyError, ET.ParseError, zipfile.BadZipFile, ValueError, IndexError) as exc:
+    except DAMAGE as exc:
         raise RejectedFile("unreadable") from exc
     header = [h if isinstance(h, str) else _as_text(h) for h in (rows[0][1] if rows else [])]
     missing = [c for c in REQUIRED_FEE_COLUMNS if c not in header]
@@ -212,8 +223,12 @@ def decode_fee_workbooks(spark: SparkSession, folder: str, sheet: str = "Report"
     reader = spark.read.format("binaryFile")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.load(folder).select("path", "content")
-    return files.mapInArrow(lambda it: _decode_batches(it, sheet), DECODED_SCHEMA)
+    return decode_contents(reader.load(folder), sheet)
+
+
+def decode_contents(files: DataFrame, sheet: str = "Report") -> DataFrame:
+    """As :func:`decode_fee_workbooks`, for a table of files with ``path`` and ``content``."""
+    return files.select("path", "content").mapInArrow(lambda it: _decode_batches(it, sheet), DECODED_SCHEMA)
 
 
 def workbook_lines(decoded: DataFrame) -> DataFrame:

@@ -76,7 +76,11 @@ def landed_tables(spark: SparkSession, folders: RefreshFolders) -> RawTables:
 
 
 def append_state(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append one batch's state under a fresh attempt id; earlier attempts stay."""
+    """Append one batch's state under a fresh attempt id; earlier attempts stay.
+
+    A second, tiny table names the attempts that were written completely. It is appended to
+    last, so a crash in between leaves an attempt that no reader takes.
+    """
     attempt = uuid.uuid4().hex
     (
         df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
@@ -85,16 +89,19 @@ def append_state(df: DataFrame, path: str, batch_id: int) -> None:
         .partitionBy("batch_id", "attempt")
         .parquet(path)
     )
+    marker = df.sparkSession.range(1).select(F.lit(int(batch_id)).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt"))
+    marker.write.mode("append").parquet(f"{path}-complete")
 
 
 def read_state(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Saved state with one attempt per batch (the smallest attempt id), or empty."""
+    """Saved state with one complete attempt per batch (the smallest attempt id), or empty."""
     full = StructType(list(schema.fields)).add("batch_id", "long").add("attempt", "string")
     try:
         rows = spark.read.schema(full).parquet(path)
+        complete = spark.read.schema("batch_id long, attempt string").parquet(f"{path}-complete")
     except AnalysisException:
         return spark.createDataFrame([], schema)
-    kept = rows.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    kept = complete.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
     return rows.join(kept, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
 
