@@ -31,9 +31,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that repeat themselves or consist of markup.
 
-    Short documents aren't bad ones, so the least number of words is one.
+    Short documents aren't bad ones, and one repeated line is up to half of such a text; so
+    one word is enough, and only what repeats more than half of itself goes.
     """
-    rules = RepetitionRules(min_words=1)
+    rules = RepetitionRules(((3, 0.5), (5, 0.5), (8, 0.5)), line_share=0.5, min_words=1, repeat_words_percent=100)
     return annotate(docs, lambda: lambda texts: measure(texts, rules), FIELDS).where("kept").select("row.*")
 
 
