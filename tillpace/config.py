@@ -48,6 +48,9 @@ RECOMMENDATIONS = (
 GRAY_ACTION = "monitor"
 FALLBACK_ACTION = "review"
 
+# Days after which an action is rechecked; the other actions set no date.
+RECHECK_DAYS = {"improve_both": 7, "formal_plan": 14}
+
 # What each action asks of the staff member, in this library's own words.
 ACTION_NOTES = {
     "mentor": "On target for speed and sign-ups: keep going and coach a colleague.",
@@ -92,7 +95,7 @@ class ScorecardConfig:
     in_store_text: str = "in-store"
     loyalty_fee_text: str = "frequent flyer"
     report_sheet: str = "Report"
-    missing_staff: str = "nan"
+    missing_staff: str | None = "nan"  # None leaves missing names NULL
     # Legacy peak counting: any fee type counts in the peak view ...
     peak_fee_scope: str = "ff"
     # ... and only for staff who have a loyalty fee overall.

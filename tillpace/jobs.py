@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpace.config import ScorecardConfig
-from tillpace.plans import audits, reports, trends
+from tillpace.plans import audits, followups, history, reports, trends
 from tillpace.plans.scorecard import Scorecard
 from tillpace.session import new_work_folder, snapshot
 from tillpace.sinks.pages import write_pages
@@ -343,6 +343,30 @@ def scorecards_by_exclusion_version(spark: SparkSession, folder: str) -> DataFra
     return trends.scorecards_by_exclusion_version(_sc(spark, folder, exclusions=None))
 
 
+def coaching_followup(spark: SparkSession, folder: str) -> DataFrame:
+    return followups.coaching_followup(_sc(spark, folder))
+
+
+def exclusion_effect_by_tier(spark: SparkSession, folder: str) -> DataFrame:
+    return followups.exclusion_effect_by_tier(_sc(spark, folder, exclusions=None))
+
+
+def merged_spelling_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    return followups.merged_spelling_scorecard(_sc(spark, folder))
+
+
+def run_transaction_history(spark: SparkSession, folder: str, output: str) -> str:
+    """Write the merged history of sales under ``output``; returns the published run id."""
+    return publish_tables({"history": history.transaction_history(load_tables(spark, folder))}, output)
+
+
+def transaction_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The history as written by :func:`run_transaction_history` to a fresh folder."""
+    output = new_work_folder(spark, "history")
+    run_transaction_history(spark, folder, output)
+    return read_published(spark, output, "history")
+
+
 def approx_acquisitions(spark: SparkSession, folder: str) -> DataFrame:
     return trends.approx_acquisitions(_sc(spark, folder))
 

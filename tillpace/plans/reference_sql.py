@@ -39,6 +39,23 @@ def scorecard_sql(name: str, exclusions: bool = True, peak_hours=(15, 16, 17, 18
     return compose_sql(sql_text(name), exclusions, peak_hours)
 
 
+def nested_sql(name: str, **views: str) -> str:
+    """The statement of query ``name`` over the results of other statements."""
+    return "WITH " + ",\n".join(f"{view} AS (\n{text}\n)" for view, text in views.items()) + "\n" + sql_text(name)
+
+
+def coaching_followup_sql() -> str:
+    return nested_sql("coaching_followup", weekly_scorecard=scorecard_sql("weekly_scorecard"))
+
+
+def exclusion_effect_sql() -> str:
+    return nested_sql(
+        "exclusion_effect_by_tier",
+        all_staff=scorecard_sql("overall_scorecard", exclusions=False),
+        by_version=scorecard_sql("scorecards_by_exclusion_version", exclusions=False),
+    )
+
+
 def compose_sql(final: str, exclusions: bool = True, peak_hours=(15, 16, 17, 18, 19)) -> str:
     """The shared steps followed by ``final``, a SELECT over them, as one statement."""
     text = sql_text("scorecard_base") + "\n" + final
