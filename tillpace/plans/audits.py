@@ -95,20 +95,15 @@ def fee_line_validation(tables: RawTables, config: ScorecardConfig | None = None
 def repeated_transactions(tables: RawTables) -> DataFrame:
     """Receipts on two or more transaction rows: rows, exports, and whether all rows agree
     on every column but the export."""
-    other = [f.name for f in TXN_TIMES_SCHEMA.fields if f.name not in ("export_id", "receipt_id")]
-    variants = (
-        tables.txn_times.groupBy("receipt_id", *other)
-        .agg(F.count(F.lit(1)).alias("_copies"))
-        .groupBy("receipt_id")
-        .agg(F.sum("_copies").cast("long").alias("rows"), F.count(F.lit(1)).alias("_variants"))
-        .where(F.col("rows") >= 2)
+    other = F.struct(*[f.name for f in TXN_TIMES_SCHEMA.fields if f.name not in ("export_id", "receipt_id")])
+    per_export = tables.txn_times.groupBy("receipt_id", "export_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.min(other).alias("least"), F.max(other).alias("most")
     )
-    exports = (
-        tables.txn_times.select("receipt_id", "export_id").distinct()
-        .groupBy("receipt_id").agg(F.count(F.lit(1)).alias("exports"))
+    per_receipt = per_export.groupBy("receipt_id").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("exports"), F.min("least").alias("least"), F.max("most").alias("most")
     )
-    return variants.join(exports, "receipt_id").select(
-        "receipt_id", "rows", "exports", (F.col("_variants") == 1).alias("identical")
+    return per_receipt.where(F.col("rows") >= 2).select(
+        "receipt_id", "rows", "exports", F.col("least").eqNullSafe(F.col("most")).alias("identical")
     )
 
 
