@@ -13,7 +13,7 @@ from tillpace.functions import (
     parse_plain_number,
     parse_wallclock,
     round_half_even,
-    to_micros,
+    sum_micros,
 )
 
 
@@ -81,16 +81,17 @@ def test_round_half_even_on_binary_value(spark):
 
 
 def test_micros_sums_are_exact_and_order_free(spark):
+    def total(values):
+        df = spark.createDataFrame([(v,) for v in values], "v double")
+        return df.agg(sum_micros(F.col("v"))).first()[0]
+
     values = [107.9, 0.1, 0.2, 0.3, -12.345678, 1e-6, None]
-    got = one_column(spark, values, to_micros, "v double")
-    assert got == [107_900_000, 100_000, 200_000, 300_000, -12_345_678, 1, None]
-    assert one_column(spark, [1e300], to_micros, "v double") == [None]
-    df = spark.createDataFrame([(v,) for v in values], "v double")
-    total = df.agg(micros_to_double(F.sum(to_micros(F.col("v"))))).first()[0]
-    assert total == pytest.approx(96.154323, abs=1e-9)
+    assert total(values) == total(values[::-1]) == 96_154_323
+    assert total([-0.5, -999_999.9, 1e7, 1e300]) == 10**30 + 10**13 - 1_000_000_400_000
+    assert total([None, None]) is None
     # 0.1 + 0.2 + 0.3 summed in micros is exactly 0.6, unlike a double sum.
-    three = df.where(F.col("v").isin(0.1, 0.2, 0.3))
-    assert three.agg(micros_to_double(F.sum(to_micros(F.col("v"))))).first()[0] == 0.6
+    df = spark.createDataFrame([(0.1,), (0.2,), (0.3,)], "v double")
+    assert df.agg(micros_to_double(sum_micros(F.col("v")))).first()[0] == 0.6
 
 
 def test_nonstop_pattern(spark):

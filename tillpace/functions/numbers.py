@@ -28,7 +28,7 @@ def parse_plain_number(c: Column, trimmed: bool = False) -> Column:
 # decimals and independent of summation order. Ordinary values are summed as 64-bit
 # integers, which are far cheaper than wide decimals; larger ones as decimals.
 MICROS = 1_000_000.0
-ORDINARY = 1e12  # millionths; nine million values of this size still fit a long
+ORDINARY = 1e12  # millionths; summed in halves of 20 bits, trillions of them fit two longs
 LARGEST = 1e30  # millionths; anything beyond counts as this much
 
 
@@ -37,7 +37,9 @@ def sum_micros(c: Column) -> Column:
     micros = F.rint(c * F.lit(MICROS))
     ordinary = F.abs(micros) < ORDINARY
     large = F.greatest(F.least(micros, F.lit(LARGEST)), F.lit(-LARGEST)).cast("decimal(38,0)")
-    small_sum = F.sum(F.when(ordinary, micros.cast("long"))).cast("decimal(38,0)")
+    whole = F.when(ordinary, micros.cast("long"))
+    high, low = F.sum(F.shiftright(whole, 20)), F.sum(whole.bitwiseAND(F.lit((1 << 20) - 1)))
+    small_sum = (high.cast("decimal(20,0)") * F.lit(1 << 20).cast("decimal(7,0)") + low.cast("decimal(20,0)")).cast("decimal(38,0)")
     large_sum = F.sum(F.when(~ordinary, large))
     total = F.coalesce(small_sum, F.lit(0).cast("decimal(38,0)")) + F.coalesce(large_sum, F.lit(0).cast("decimal(38,0)"))
     return F.when(small_sum.isNotNull() | large_sum.isNotNull(), total).cast("decimal(38,0)")
