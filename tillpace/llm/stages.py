@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpace.llm.blocks import annotate
-from tillpace.llm.minhash import near_duplicate_groups
+from tillpace.llm.minhash import NearCopies, near_duplicate_groups
 from tillpace.llm.packing import pack_documents
 from tillpace.llm.personal_data import masked, personal_data
 from tillpace.llm.repetition import FIELDS, RepetitionRules, measure
@@ -39,8 +39,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the least doc_id of every group of near copies."""
-    return _without(docs, near_duplicate_groups(docs).where("not kept"))
+    """Keeps the document with the least doc_id of every group of near copies.
+
+    Documents are linked from a similarity of 80 percent; 40 bands miss such a link with a
+    probability of 5e-6.
+    """
+    return _without(docs, near_duplicate_groups(docs, NearCopies(percent=80, bands=40)).where("not kept"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
