@@ -9,23 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillpace.llm.blocks import annotate
+from tillpace.llm.blocks import annotate, stored
 from tillpace.llm.minhash import NearCopies, near_duplicate_groups
 from tillpace.llm.packing import pack_documents
 from tillpace.llm.personal_data import masked, personal_data
 from tillpace.llm.repetition import FIELDS, RepetitionRules, measure
-from tillpace.llm.toxicity import toxicity_scores
-
-
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose doc_id isn't rejected; those without one stay."""
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+from tillpace.llm.toxicity import scored_rows
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the classifier takes for toxic; it learns from all labels."""
     labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
-    return _without(docs, toxicity_scores(docs, labels).where("predicted = 1"))
+    return scored_rows(docs, labels, docs.columns).where("predicted = 0").select("row.*")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,12 +34,20 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the least doc_id of every group of near copies.
+    """Keeps one row of every group of near copies, that with the least doc_id.
 
-    Documents are linked from a similarity of 80 percent; 40 bands miss such a link with a
-    probability of 5e-6.
+    Rows are told apart by a key of their own, so repeated rows and rows without doc_id are
+    copies like any other. Documents are linked from a similarity of 80 percent; 40 bands
+    miss such a link with a probability of 5e-6.
     """
-    return _without(docs, near_duplicate_groups(docs, NearCopies(percent=80, bands=40)).where("not kept"))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("key"), row), "keyed")
+    groups = near_duplicate_groups(rows.select(F.col("key").alias("doc_id"), "row.text"), NearCopies(percent=80, bands=40))
+    groups = stored(groups.select(F.col("doc_id").alias("key"), "component_id"), "groups")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
+    first = groups.join(rows.select("key", "row.doc_id"), "key").groupBy("component_id").agg(F.min(order)["key"].alias("key"))
+    rejected = groups.join(first, "key", "left_anti").select("key")
+    return rows.join(rejected, "key", "left_anti").select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

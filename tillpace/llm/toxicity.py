@@ -91,26 +91,31 @@ def _votes(texts: pa.Array, lexicons: list[np.ndarray], learned: list[np.ndarray
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, most_terms: int = 5_000) -> DataFrame:
-    """(doc_id, score, predicted) for every row of ``docs`` (doc_id, text).
+    """(doc_id, score, predicted) for every row of ``docs``; see :func:`scored_rows`."""
+    return scored_rows(docs, labels, ["doc_id"], sample_rows, most_terms).select("row.doc_id", "score", "predicted")
+
+
+def scored_rows(docs: DataFrame, labels: DataFrame, keep: list[str], sample_rows: int = 20_000, most_terms: int = 5_000) -> DataFrame:
+    """The columns ``keep``, doc_id among them, in a struct ``row``, and score and predicted.
 
     ``labels`` (doc_id, toxic) are the only labels used; rows with nulls are left out. The
     terms come from a sample of about ``sample_rows`` labelled texts; the label model
     counts the votes on all texts; the classifier learns from about ``sample_rows`` of them.
     A null or empty text gets the score of a text in which no voter fires. Repeated rows
-    get equal scores; other columns are ignored.
+    get equal scores, and a row without doc_id is scored like any other.
     """
     labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    docs = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
     spread = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000))
     part = min(1.0, sample_rows / max(1, labels.count()))
-    sample = docs.join(F.broadcast(labels.where(spread < part * 1_000_000)), "doc_id")  # sample_rows rows
+    sample = texts.join(F.broadcast(labels.where(spread < part * 1_000_000)), "doc_id")  # sample_rows rows
     learned = _learned_terms(sample, most_terms)
     lexicons = [TextBlock.of(pa.array(words.split())) for words in INSULTS.values()]
     lexicons = [np.sort(b.hashes(b.offsets[:-1], b.offsets[1:])) for b in lexicons]
 
     fields = [StructField("votes", ArrayType(IntegerType()))]
-    voted = stored(annotate(docs, lambda: lambda texts: {"votes": _votes(texts, lexicons, learned)}, fields, ["doc_id"]).select("row.doc_id", "votes"), "votes")
-    known = voted.join(labels, "doc_id", "left")
+    voted = stored(annotate(docs, lambda: lambda texts: {"votes": _votes(texts, lexicons, learned)}, fields, keep), "votes")
+    known = voted.select("row.doc_id", "votes").join(labels, "doc_id", "left")
     pattern = sum(F.when(F.col("votes")[i] > 0, F.lit(1 << i)).otherwise(F.lit(0)) for i in range(len(VOTERS)))
     table = known.groupBy(pattern.alias("pattern"), "toxic").count().collect()  # 3 * 2 ** voters rows at most
     patterns = sorted({r["pattern"] for r in table})
@@ -119,7 +124,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_00
         counts[0 if r["toxic"] is None else 1 + r["toxic"], patterns.index(r["pattern"])] += r["count"]
     bits = np.array([[p >> i & 1 for i in range(len(VOTERS))] for p in patterns]).reshape(-1, len(VOTERS))
     if not len(bits):
-        return voted.select("doc_id", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
+        return voted.select("row", F.lit(0.0).alias("score"), F.lit(0).alias("predicted"))
     posterior = dict(zip(patterns, fit_label_model(bits, *counts, np.where(bits[:, :-1].any(axis=1), 0.9, 0.02))))
 
     part = min(1.0, sample_rows / max(1.0, counts.sum()))
@@ -132,5 +137,5 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_00
     for i in range(len(VOTERS)):
         fired = F.when(F.col("votes")[i] > 0, weights[i + len(VOTERS)]).otherwise(0.0)
         logit = logit + weights[i] * F.log1p(F.col("votes")[i]) + fired
-    scored = voted.select("doc_id", (1 / (1 + F.exp(-logit))).alias("score"))
+    scored = voted.select("row", (1 / (1 + F.exp(-logit))).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
