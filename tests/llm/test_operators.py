@@ -19,7 +19,7 @@ from tillpace.llm.hashed_search import nearest_vectors
 from tillpace.llm.interpolation import interpolated_scores
 from tillpace.llm.languages import language_predictions
 from tillpace.llm.packing import pack_documents, plan_sequences
-from tillpace.llm.personal_data import masked, personal_data, span_list
+from tillpace.llm.personal_data import candidate_spans, masked, personal_data, span_list
 from tillpace.llm.pieces import piece_digests
 from tillpace.llm.repetition import repetition_quality
 from tillpace.llm.sharding import ring_shards
@@ -118,6 +118,13 @@ def test_personal_data_spans(odd):
     assert got[13].masked == "call <phone> or +12" and got[0].masked is None and got[3].masked == "a"
 
 
+def test_long_secrets_are_masked_to_their_end(spark):
+    # The token is made up for the test.
+    text = "token=" + "aB3.x_9-" * 100
+    rows = spark.createDataFrame([(text + ", then more",)], "text string").withColumn("spans", F.filter(candidate_spans(F.col("text")), lambda s: s["kind"] == "secret"))
+    assert [r.masked for r in rows.select(masked(F.col("text"), F.col("spans")).alias("masked")).collect()] == ["<secret>, then more"]
+
+
 def test_probabilities(odd):
     docs = odd.withColumn("learn", F.col("doc_id") % 3 != 0)
     rows = [(r.doc_id, [*WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), r.text or "")), "</s>"], r.learn) for r in docs.collect()]

@@ -36,7 +36,7 @@ BASE_PATTERNS = {
 MORE_PATTERNS = {
     "name": rf"(?<![\p{{L}}-])(?:{'|'.join(FIRST_NAMES)}) \p{{Lu}}\p{{Ll}}{{2,20}}(?![\p{{L}}-])",
     "number": r"(?<![0-9A-Za-z+.(-])(?<!\+[0-9]{1,3} )\(?[0-9]{2,4}\)?[ .-][0-9]{2,4}[ .-][0-9]{3,4}(?![0-9.-])",
-    "secret": r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])|(?i:password|passwd|pwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?[^\s\"',;]{8,200}",
+    "secret": r"AKIA[0-9A-Z]{16}(?![0-9A-Za-z])|(?i:password|passwd|pwd|token|secret|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?[^\s\"',;]{8,}+",
 }
 KINDS = [*BASE_PATTERNS, *MORE_PATTERNS]
 _NEEDS = {"email": "@", "phone": "+"}  # a text without it has no such span
