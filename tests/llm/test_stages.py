@@ -2,7 +2,7 @@
 
 import random
 
-from tillpace.llm.stages import drop_near_copies, drop_toxic
+from tillpace.llm.stages import drop_low_quality, drop_near_copies, drop_toxic
 
 
 def test_near_copies_are_linked_from_eighty_percent(spark):
@@ -25,3 +25,9 @@ def test_each_row_is_judged_by_itself(spark, tmp_path):
     docs = spark.createDataFrame([*enumerate(texts), (None, texts[0]), (0, texts[1])], "doc_id long, text string")
     left = [r.text for r in drop_toxic(spark, docs, str(tmp_path)).collect()]
     assert sorted(left) == sorted([*(t for i, t in enumerate(texts) if i % 4), texts[1]])
+
+
+def test_long_texts_of_doubled_passages_are_dropped(spark):
+    passages = [" ".join(f"w{k}x{i}" for i in range(20)) for k in range(5)]
+    docs = spark.createDataFrame([(1, "\n".join(p for p in passages for _ in range(2))), (2, "\n".join(passages)), (3, "one line\none line")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in drop_low_quality(spark, docs, "").collect()) == [2, 3]

@@ -6,16 +6,21 @@ their columns; the last returns their places in the sequences.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StructField
 
 from tillpace.llm.blocks import annotate, stored
 from tillpace.llm.minhash import NearCopies, near_duplicate_groups
 from tillpace.llm.packing import pack_documents
 from tillpace.llm.personal_data import masked, personal_data
-from tillpace.llm.repetition import FIELDS, RepetitionRules, measure
+from tillpace.llm.repetition import RepetitionRules, measure
 from tillpace.llm.toxicity import scored_rows
 
+SHORT_TEXTS = RepetitionRules(((3, 0.5), (5, 0.5), (8, 0.5)), line_share=0.5, min_words=1, repeat_words_percent=100)
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the classifier takes for toxic; it learns from all labels."""
@@ -23,14 +28,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return scored_rows(docs, labels, docs.columns).where("predicted = 0").select("row.*")
 
 
+def _good(texts: pa.Array) -> dict[str, np.ndarray]:
+    """Whether each text is kept: by the usual rules, or by looser ones if it is short."""
+    found = measure(texts, RepetitionRules())
+    kept, short = found["kept"].copy(), (found["n_words"] > 0) & (found["n_words"] < RepetitionRules.min_words)
+    if short.any():
+        kept[short] = measure(texts.filter(pa.array(short)), SHORT_TEXTS)["kept"]
+    return {"kept": kept}
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that repeat themselves or consist of markup.
 
     Short documents aren't bad ones, and one repeated line is up to half of such a text; so
-    one word is enough, and only what repeats more than half of itself goes.
+    one word is enough, and of texts under 50 words only those go that repeat more than
+    half of themselves.
     """
-    rules = RepetitionRules(((3, 0.5), (5, 0.5), (8, 0.5)), line_share=0.5, min_words=1, repeat_words_percent=100)
-    return annotate(docs, lambda: lambda texts: measure(texts, rules), FIELDS).where("kept").select("row.*")
+    return annotate(docs, lambda: _good, [StructField("kept", BooleanType())]).where("kept").select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
