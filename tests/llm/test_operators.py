@@ -65,7 +65,6 @@ def test_pieces_equal_the_library(odd):
 
 def test_packing_keeps_every_token_once(odd):
     tokens = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokens.encode_special_tokens = True
     rows = pack_documents(odd.where("doc_id is not null").dropDuplicates(["doc_id"]), size=64).collect()
     for i, text in enumerate(ODD):
         ids = [*tokens.encode(text or "", add_special_tokens=False).ids, 0]

@@ -9,11 +9,13 @@ from __future__ import annotations
 import base64
 import os
 import re
+from functools import partial
 
 import numpy as np
 import tiktoken
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+ADDED = {"<|endoftext|>": 50256}  # tokens beside the ranks, each one id wherever it stands in a text
 _SPACE_RUN = re.compile(r" \s|\s ")
 _known: dict[bytes, "ByteVocabulary"] = {}
 
@@ -29,7 +31,7 @@ class ByteVocabulary:
 
     def __init__(self, ranks: bytes, most: int = 1_000_000):
         table = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks.splitlines() if line)}
-        self._encode = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=table, special_tokens={}).encode_ordinary
+        self._encode = partial(tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=table, special_tokens=ADDED).encode, allowed_special="all")
         self._parts: dict[str, bytes] = {}
         self._most = most
 
