@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpace.llm.blocks import fold
+from tillpace.llm.contamination import contamination, words_hit
 from tillpace.llm.hashed_search import nearest_vectors
 from tillpace.llm.interpolation import interpolated_scores
 from tillpace.llm.languages import language_predictions
@@ -81,3 +82,11 @@ def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, by inner product."""
     return nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of every document inside benchmark passages, and the items they come from."""
+    found = contamination(_table(spark, folder, "documents").select("doc_id", "text"), _table(spark, folder, "benchmark"))
+    items = F.array_sort(F.array_distinct(F.filter(F.transform("matches", lambda m: m["item_id"]), lambda i: i.isNotNull())))
+    hit = words_hit(F.col("hits"))
+    return found.select("row.doc_id", "n_words", hit.alias("n_hit"), F.size(items).cast("long").alias("n_items"), F.sha2(F.array_join(items, ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
