@@ -45,3 +45,13 @@ def test_repeated_rows_null_ids_and_empty_table(spark):
     got = sorted((r.doc_id or 0, r.component_id, r.kept) for r in near_duplicate_groups(df).collect())
     assert got == [(0, None, True), (1, 1, True), (1, 1, True), (4, 1, False)]
     assert near_duplicate_groups(df.limit(0)).count() == 0
+
+
+def test_many_repeated_rows_are_compared_once(spark, monkeypatch):
+    from tillpace.llm import minhash
+
+    chunks, forest = spark.sparkContext.accumulator(0), minhash._forest
+    monkeypatch.setattr(minhash, "_forest", lambda ids, texts, rule: chunks.add(len(ids)) or forest(ids, texts, rule))
+    rows = [(1, "a b c d e f g h i j k l m n o p q r s t u v w x y z")] * 3000 + [(2, "a b c d e f g h i j k l m n o p q r s t u v w x y z and")]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert got.where("component_id != 1").count() == 0 and chunks.value == 2

@@ -17,6 +17,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField
 
 from tillpace.llm.blocks import TextBlock, annotate, join_hashes, mix, stored
 from tillpace.llm.graphs import components
+from tillpace.llm.key_filters import with_keys
 
 
 @dataclass(frozen=True)
@@ -57,10 +58,15 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     return out
 
 
-def _scatter(x: np.ndarray) -> np.ndarray:
+# Odd factors of the two permutations; each with its own shifts makes a bijection.
+SCATTER = (0x85EBCA6B, 0xC2B2AE35)
+COORDINATES = (0x7FEB352D, 0x846CA68B)
+
+
+def _permuted(x: np.ndarray, factors: tuple[int, int]) -> np.ndarray:
     """A permutation of the 32-bit integers."""
-    x = (x ^ (x >> np.uint32(16))) * np.uint32(0x85EBCA6B)
-    x = (x ^ (x >> np.uint32(13))) * np.uint32(0xC2B2AE35)
+    x = (x ^ (x >> np.uint32(16))) * np.uint32(factors[0])
+    x = (x ^ (x >> np.uint32(15))) * np.uint32(factors[1])
     return x ^ (x >> np.uint32(16))
 
 
@@ -69,9 +75,9 @@ def circulant_signatures(sets: list[np.ndarray], coordinates: int) -> np.ndarray
     full = [s for s in sets if len(s)]
     if not full:
         return np.zeros((0, coordinates), np.uint32)
-    first = _scatter((np.concatenate(full) >> np.uint64(32)).astype(np.uint32))
+    first = _permuted((np.concatenate(full) >> np.uint64(32)).astype(np.uint32), SCATTER)
     at = np.concatenate([[0], np.cumsum([len(s) for s in full])[:-1]])
-    return np.stack([np.minimum.reduceat(_scatter(first + np.uint32(k)), at) for k in range(coordinates)], axis=1)
+    return np.stack([np.minimum.reduceat(_permuted(first + np.uint32(k), COORDINATES), at) for k in range(coordinates)], axis=1)
 
 
 FIELDS = [StructField("n_shingles", LongType()), StructField("set_a", LongType()), StructField("set_b", LongType()),
@@ -158,8 +164,9 @@ def near_duplicate_groups(docs: DataFrame, rule: NearCopies = NearCopies()) -> D
     sizes = members.groupBy("cluster").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("total"))
     chunks = F.greatest(F.ceil(F.col("size") / rule.chunk), F.ceil(F.col("total") / rule.chunk_shingles)).cast("int")
     members = members.join(sizes.select("cluster", "size", chunks.alias("chunks")), "cluster")
-    # Repeated rows of one document would give it two texts; the class needs one.
-    texts = docs.join(members.select(F.col("first_id").alias("doc_id"), "cluster", "size", "chunks"), "doc_id")
+    # A class is compared by one text, also if rows of its document are repeated.
+    members = stored(members.select(F.col("first_id").alias("doc_id"), "cluster", "size", "chunks"), "members")
+    texts = with_keys(docs, members, "doc_id").groupBy("doc_id", "cluster", "size", "chunks").agg(F.min("text").alias("text"))
     texts = stored(texts.withColumn("chunk", F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int")), "candidates")
     every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
     hub = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("size")) < rule.hubs

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField
 
 from tillpace.llm.blocks import annotate, stored
+from tillpace.llm.key_filters import with_keys, without_keys
 from tillpace.llm.minhash import NearCopies, near_duplicate_groups
 from tillpace.llm.packing import pack_documents
 from tillpace.llm.personal_data import masked, personal_data
@@ -59,9 +60,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     groups = near_duplicate_groups(rows.select(F.col("key").alias("doc_id"), "row.text"), NearCopies(percent=80, bands=40))
     groups = stored(groups.select(F.col("doc_id").alias("key"), "component_id"), "groups")
     order = F.struct(F.col("doc_id").isNull(), "doc_id", "key")
-    first = groups.join(rows.select("key", "row.doc_id"), "key").groupBy("component_id").agg(F.min(order)["key"].alias("key"))
-    rejected = groups.join(first, "key", "left_anti").select("key")
-    return rows.join(rejected, "key", "left_anti").select("row.*")
+    shared = groups.groupBy("component_id").count().where("count > 1").select("component_id")
+    groups = stored(groups.join(shared, "component_id"), "shared")
+    first = with_keys(rows.select("key", "row.doc_id"), groups, "key").groupBy("component_id").agg(F.min(order)["key"].alias("key"))
+    rejected = stored(groups.join(first, "key", "left_anti").select("key"), "rejected")
+    return without_keys(rows, rejected, "key").select("row.*")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
