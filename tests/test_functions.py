@@ -1,4 +1,5 @@
 import datetime as dt
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,12 +9,13 @@ from tillpace.functions import (
     glob_to_regex,
     html_escape,
     matches_nonstop,
-    micros_to_double,
+    stable_sum,
+    merged_sums,
     normalize_name,
     parse_plain_number,
     parse_wallclock,
     round_half_even,
-    sum_micros,
+    sum_to_double,
 )
 
 
@@ -54,7 +56,10 @@ def test_parse_wallclock(spark):
         "03/04/2026 03:04:05 PM": dt.datetime(2026, 3, 4, 15, 4, 5),
         "03/04/2026 12:04:05 AM": dt.datetime(2026, 3, 4, 0, 4, 5),
         "03/04/2026 12:04:05 PM": dt.datetime(2026, 3, 4, 12, 4, 5),
-        " 2026-03-04 15:04:05 ": dt.datetime(2026, 3, 4, 15, 4, 5),
+        " 2026-03-04 15:04:05 ": None,
+        "2026-03-04 15:04:05\n": None,
+        "2026-03-04 15:59:60": None,
+        "03/04/2026 03:59:60 PM": None,
         "N/A": None,
         "0000-00-00 00:00:00": None,
         "2026-02-30 10:00:00": None,
@@ -80,18 +85,19 @@ def test_round_half_even_on_binary_value(spark):
     assert conv[1:3] == [0.0015, 0.0014]
 
 
-def test_micros_sums_are_exact_and_order_free(spark):
+def test_sums_have_no_cap_and_do_not_depend_on_order(spark):
     def total(values):
-        df = spark.createDataFrame([(v,) for v in values], "v double")
-        return df.agg(sum_micros(F.col("v"))).first()[0]
-
-    values = [107.9, 0.1, 0.2, 0.3, -12.345678, 1e-6, None]
-    assert total(values) == total(values[::-1]) == 96_154_323
-    assert total([-0.5, -999_999.9, 1e7, 1e300]) == 10**30 + 10**13 - 1_000_000_400_000
-    assert total([None, None]) is None
-    # 0.1 + 0.2 + 0.3 summed in micros is exactly 0.6, unlike a double sum.
-    df = spark.createDataFrame([(0.1,), (0.2,), (0.3,)], "v double")
-    assert df.agg(micros_to_double(sum_micros(F.col("v")))).first()[0] == 0.6
+        df = spark.createDataFrame([(k % 3, v) for k, v in enumerate(values)], "k int, v double")
+        direct = df.agg(sum_to_double(stable_sum(F.col("v"))).alias("s")).first()[0]
+        parts = df.groupBy("k").agg(stable_sum(F.col("v")).alias("s"))
+        assert parts.agg(sum_to_double(merged_sums(F.col("s")))).first()[0] == direct
+        return direct
+
+    # 0.1 + 0.2 + 0.3 summed in millionths is exactly 0.6, unlike a double sum.
+    for values in ([0.1, 0.2, 0.3], [107.9, 0.1, 0.2, 0.3, -12.345678, 1e-6, None], [-0.5, -999_999.9, 1e7, 3.0], [1e26, 1.0], [1e300, -7.25, None],
+                   [1e19, 1.5, -1e19], [1e15, 1e20, -1.0], [1.7e308], [None, None]):
+        exact = float(sum(Fraction(round(Fraction(v) * 10**6), 10**6) for v in values if v is not None))
+        assert total(values) == total(values[::-1]) == pytest.approx(exact, rel=1e-15)
 
 
 def test_nonstop_pattern(spark):

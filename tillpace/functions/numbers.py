@@ -25,29 +25,47 @@ def parse_plain_number(c: Column, trimmed: bool = False) -> Column:
 
 
 # Seconds and money are summed as whole millionths: exact for inputs with up to six
-# decimals and independent of summation order. Ordinary values are summed as 64-bit
-# integers, which are far cheaper than wide decimals; larger ones as decimals.
+# decimals and independent of the order of rows. Ordinary values are summed as 64-bit
+# integers, which are far cheaper than wide decimals, larger ones as decimals. Those from
+# 1e21 on, which no decimal can add up safely, are summed as doubles.
 MICROS = 1_000_000.0
 ORDINARY = 1e12  # millionths; summed in halves of 20 bits, trillions of them fit two longs
-LARGEST = 1e30  # millionths; anything beyond counts as this much
+HUGE = 1e27  # millionths
 
 
-def sum_micros(c: Column) -> Column:
-    """The sum of ``c`` in whole millionths, each rounded half to even, as decimal(38,0)."""
-    micros = F.rint(c * F.lit(MICROS))
+def stable_sum(c: Column) -> Column:
+    """The sum of finite doubles as a struct of partial sums, without any cap.
+
+    Merge such sums with :func:`merged_sums`; read them with :func:`sum_to_double` or
+    :func:`mean_of_sum`. Below 1e21, each value counts rounded half to even to a millionth
+    and the order of rows doesn't matter; larger values add up to a double's precision.
+    """
+    huge = F.abs(c) >= HUGE / MICROS
+    micros = F.when(~huge, F.rint(c * F.lit(MICROS)))
     ordinary = F.abs(micros) < ORDINARY
-    large = F.greatest(F.least(micros, F.lit(LARGEST)), F.lit(-LARGEST)).cast("decimal(38,0)")
-    whole = F.when(ordinary, micros.cast("long"))
-    high, low = F.sum(F.shiftright(whole, 20)), F.sum(whole.bitwiseAND(F.lit((1 << 20) - 1)))
+    short = F.when(ordinary, micros.cast("long"))
+    high, low = F.sum(F.shiftright(short, 20)), F.sum(short.bitwiseAND(F.lit((1 << 20) - 1)))
     small_sum = (high.cast("decimal(20,0)") * F.lit(1 << 20).cast("decimal(7,0)") + low.cast("decimal(20,0)")).cast("decimal(38,0)")
-    large_sum = F.sum(F.when(~ordinary, large))
-    total = F.coalesce(small_sum, F.lit(0).cast("decimal(38,0)")) + F.coalesce(large_sum, F.lit(0).cast("decimal(38,0)"))
-    return F.when(small_sum.isNotNull() | large_sum.isNotNull(), total).cast("decimal(38,0)")
+    large_sum = F.sum(F.when(~ordinary, micros.cast("decimal(38,0)")))
+    none = F.lit(0).cast("decimal(38,0)")
+    total = (F.coalesce(small_sum, none) + F.coalesce(large_sum, none)).cast("decimal(38,0)")
+    return F.struct(total.alias("micros"), F.sum(F.when(huge, c)).alias("huge"))
+
+
+def merged_sums(c: Column) -> Column:
+    """The sum of several such sums."""
+    return F.struct(F.sum(c["micros"]).cast("decimal(38,0)").alias("micros"), F.sum(c["huge"]).alias("huge"))
+
+
+def sum_to_double(c: Column) -> Column:
+    """The sum in units; 0 if it has no values."""
+    return F.coalesce(c["micros"].cast("double"), F.lit(0.0)) / F.lit(MICROS) + F.coalesce(c["huge"], F.lit(0.0))
 
 
-def micros_to_double(c: Column) -> Column:
-    """A sum of millionths back to units."""
-    return c.cast("double") / F.lit(MICROS)
+def mean_of_sum(c: Column, count: Column) -> Column:
+    """A sum over a number of values; NULL for none."""
+    count = count.cast("double")
+    return F.try_divide(c["micros"].cast("double"), count * MICROS) + F.coalesce(F.try_divide(c["huge"], count), F.lit(0.0))
 
 
 def round_half_even(c: Column, digits: int) -> Column:

@@ -5,24 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillpace.functions.text import trim_ws
-
 # Accepted completion-time forms, all with two-digit fields at fixed positions:
 #   2026-03-04 15:04:05, 2026-03-04T15:04:05, 03/04/2026 15:04, 03/04/2026 03:04:05 PM
-_ISO_FIXED = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
-_US_24H = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$"
-_US_12H = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:\d{2} [AaPp][Mm]$"
+_ISO_FIXED = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:[0-5]\d\z"
+_US_24H = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}\z"
+_US_12H = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:[0-5]\d [AaPp][Mm]\z"
 
 
-def parse_wallclock(c: Column, trimmed: bool = False) -> Column:
+def parse_wallclock(t: Column) -> Column:
     """TIMESTAMP_NTZ from one of the accepted text forms; NULL for anything else.
 
     Month comes first in the slash forms. Impossible dates such as 0000-00-00 or
-    February 30 give NULL rather than an error, and no time-zone shift is applied. Pass
-    ``trimmed=True`` for a column already stripped of white space (computing the trim
-    once in an earlier projection keeps it out of every branch).
+    February 30, a second 60 and text with white space around it give NULL rather than an
+    error, and no time-zone shift is applied.
     """
-    t = c if trimmed else trim_ws(c)
 
     def part(pos: int, length: int) -> Column:
         return F.substring(t, pos, length).try_cast("int")

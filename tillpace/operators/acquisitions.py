@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillpace.functions import micros_to_double, sum_micros
+from tillpace.functions import stable_sum, merged_sums, sum_to_double
 
 
 def receipt_rollup(fee_lines: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def receipt_rollup(fee_lines: DataFrame) -> DataFrame:
     return fee_lines.groupBy("staff", "receipt").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(ff).alias("ff_lines"),
-        sum_micros(F.when(ff, F.col("cash_value"))).alias("ff_cash"),
+        stable_sum(F.when(ff, F.col("cash_value"))).alias("ff_cash"),
         F.min(F.when(ff, F.col("fee_at"))).alias("ff_first"),
         F.max(F.when(ff, F.col("fee_at"))).alias("ff_last"),
         F.count_if(ff & peak).alias("ff_peak_lines"),
@@ -39,7 +39,7 @@ def merge_receipt_rollup(rollups: DataFrame) -> DataFrame:
     return rollups.groupBy("staff", "receipt").agg(
         F.sum("lines").alias("lines"),
         F.sum("ff_lines").alias("ff_lines"),
-        F.sum("ff_cash").alias("ff_cash"),
+        merged_sums(F.col("ff_cash")).alias("ff_cash"),
         F.min("ff_first").alias("ff_first"),
         F.max("ff_last").alias("ff_last"),
         F.sum("ff_peak_lines").alias("ff_peak_lines"),
@@ -53,7 +53,7 @@ def staff_fee_metrics(rollup: DataFrame) -> DataFrame:
     return rollup.groupBy("staff").agg(
         F.sum("ff_lines").alias("ff_lines"),
         F.count_if(has_receipt & (F.col("ff_lines") > 0)).alias("acquisitions"),
-        micros_to_double(F.coalesce(F.sum("ff_cash"), F.lit(0))).alias("fee_total"),
+        sum_to_double(merged_sums(F.col("ff_cash"))).alias("fee_total"),
         F.min("ff_first").alias("first_fee_at"),
         F.max("ff_last").alias("last_fee_at"),
         F.sum("ff_peak_lines").alias("ff_peak_lines"),

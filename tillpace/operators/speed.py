@@ -2,9 +2,8 @@
 
 Partials (row count, timed rows, exact seconds sum, rows within target) can be summed in
 any grouping and any order, so one pass over the transactions serves the overall view,
-the peak view, the in-store test and incremental refreshes. Seconds are summed as whole
-millionths so the mean, and the tiers cut on it, do not depend on
-partitioning.
+the peak view, the in-store test and incremental refreshes. Seconds are summed exactly, so the mean, and the
+tiers cut on it, do not depend on partitioning.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillpace.config import GRAY, GREEN, RED, YELLOW, ScorecardConfig
-from tillpace.functions import format_mmss, round_half_even, sum_micros
+from tillpace.functions import stable_sum, format_mmss, mean_of_sum, merged_sums, round_half_even
 
 
 def speed_partial_aggs(config: ScorecardConfig, extra_targets=(), time_span: str | None = None) -> list[Column]:
@@ -25,7 +24,7 @@ def speed_partial_aggs(config: ScorecardConfig, extra_targets=(), time_span: str
     aggs = [
         F.count(F.lit(1)).alias("rows"),
         F.count(secs).alias("timed_rows"),
-        sum_micros(secs).alias("seconds_micros"),
+        stable_sum(secs).alias("seconds_sum"),
         F.count_if(secs <= config.target_seconds).alias("within_target"),
     ]
     aggs += [F.count_if(secs <= float(t)).alias(f"within_{int(t)}") for t in extra_targets]
@@ -34,11 +33,6 @@ def speed_partial_aggs(config: ScorecardConfig, extra_targets=(), time_span: str
     return aggs
 
 
-def mean_seconds(micros_sum: Column, timed_rows: Column) -> Column:
-    """Mean seconds from a sum of millionths and a row count; NULL without timed rows."""
-    return F.try_divide(micros_sum.cast("double"), timed_rows.cast("double") * 1_000_000.0)
-
-
 def speed_partials(
     df: DataFrame, keys, config: ScorecardConfig | None = None, extra_targets=(), time_span: str | None = None
 ) -> DataFrame:
@@ -49,8 +43,8 @@ def speed_partials(
 
 def merge_partials(partials: DataFrame, keys, extra_targets=()) -> DataFrame:
     """Sum speed partials up to ``keys``; time spans merge as min and max when present."""
-    cols = ["rows", "timed_rows", "seconds_micros", "within_target"] + [f"within_{int(t)}" for t in extra_targets]
-    aggs = [F.sum(c).alias(c) for c in cols]
+    cols = ["rows", "timed_rows", "within_target"] + [f"within_{int(t)}" for t in extra_targets]
+    aggs = [F.sum(c).alias(c) for c in cols] + [merged_sums(F.col("seconds_sum")).alias("seconds_sum")]
     if "first_at" in partials.columns:
         aggs += [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
     return partials.groupBy(*keys).agg(*aggs)
@@ -76,7 +70,7 @@ def finish_speed(partials: DataFrame, keys, config: ScorecardConfig | None = Non
     Columns: keys, txns, avg_seconds, avg_mmss, pct_within_target, speed_tier.
     """
     config = config or ScorecardConfig()
-    avg = mean_seconds(F.col("seconds_micros"), F.col("timed_rows"))
+    avg = mean_of_sum(F.col("seconds_sum"), F.col("timed_rows"))
     raw_pct = F.try_divide(F.col("within_target").cast("double") * 100.0, F.col("rows").cast("double"))
     return partials.select(
         *keys,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillpace.config import ScorecardConfig
-from tillpace.functions import micros_to_double, normalize_name, parse_plain_number, parse_wallclock, sum_micros, trim_ws
+from tillpace.functions import stable_sum, merged_sums, normalize_name, parse_plain_number, parse_wallclock, sum_to_double, trim_ws
 from tillpace.operators.channels import prefer_in_store, with_channel_flags
 from tillpace.operators.exclusion import mark_excluded
 from tillpace.operators.ordering import previous_in_order
@@ -170,12 +170,12 @@ def fee_name_audit(sc: Scorecard) -> DataFrame:
     """Per fee name (NULL its own value): loyalty flag, lines, distinct receipts, cash."""
     per_receipt = sc.fee_lines.groupBy("fee_name", "is_ff", "receipt").agg(
         F.count(F.lit(1)).alias("_lines"),
-        sum_micros(F.col("cash_value")).alias("_cash"),
+        stable_sum(F.col("cash_value")).alias("_cash"),
     )
     return per_receipt.groupBy("fee_name", "is_ff").agg(
         F.sum("_lines").cast("long").alias("lines"),
         F.count(F.col("receipt")).alias("receipts"),
-        micros_to_double(F.coalesce(F.sum("_cash"), F.lit(0))).alias("cash_total"),
+        sum_to_double(merged_sums(F.col("_cash"))).alias("cash_total"),
     ).select("fee_name", "is_ff", "lines", "receipts", "cash_total")
 
 
@@ -296,11 +296,11 @@ def ff_refund_lines(sc: Scorecard) -> DataFrame:
     """Per staff member: negative loyalty-fee lines, their total and distinct receipts."""
     refunds = _kept_loyalty_lines(sc).where(F.col("cash_value") < 0)
     per_receipt = refunds.groupBy("staff", "receipt").agg(
-        F.count(F.lit(1)).alias("_lines"), sum_micros(F.col("cash_value")).alias("_cash")
+        F.count(F.lit(1)).alias("_lines"), stable_sum(F.col("cash_value")).alias("_cash")
     )
     return per_receipt.groupBy("staff").agg(
         F.sum("_lines").cast("long").alias("refund_lines"),
-        micros_to_double(F.sum("_cash")).alias("refund_total"),
+        sum_to_double(merged_sums(F.col("_cash"))).alias("refund_total"),
         F.count(F.col("receipt")).alias("refund_receipts"),
     )
 

@@ -23,7 +23,7 @@ x_export_time AS (
 x_tx_text AS (
   SELECT t.*, e.completion_header,
          regexp_replace(t.transaction_time, '^[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS dur_text,
-         regexp_replace(t.transaction_completed, '^[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS time_text
+         t.transaction_completed AS time_text
   FROM txn_times t LEFT JOIN x_export_time e USING (export_id)
 ),
 x_tx_num AS (
@@ -34,13 +34,13 @@ x_tx_num AS (
 ),
 x_tx_time AS (
   SELECT *, CASE
-              WHEN regexp_full_match(time_text, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+              WHEN regexp_full_match(time_text, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]')
                 THEN try_strptime(time_text, '%Y-%m-%d %H:%M:%S')
-              WHEN regexp_full_match(time_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}')
+              WHEN regexp_full_match(time_text, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]')
                 THEN try_strptime(time_text, '%Y-%m-%dT%H:%M:%S')
               WHEN regexp_full_match(time_text, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}')
                 THEN try_strptime(time_text, '%m/%d/%Y %H:%M')
-              WHEN regexp_full_match(time_text, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} [AaPp][Mm]')
+              WHEN regexp_full_match(time_text, '[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-5][0-9] [AaPp][Mm]')
                 THEN try_strptime(time_text, '%m/%d/%Y %I:%M:%S %p') END AS time_parsed
   FROM x_tx_num
 ),

@@ -49,13 +49,13 @@ def parse_transactions(
     has_time = export_completion_column(tx_exports).select(
         "export_id", F.col("completion_header").isNotNull().alias("_has_time")
     )
-    # Trim once in its own projection; the parsers then read the trimmed text.
+    # Trim once in its own projection; the parser then reads the trimmed text.
     texts = txn_times.select(
         "export_id",
         "receipt_id",
         "transaction_by",
         trim_ws(F.col("transaction_time")).alias("_dur_text"),
-        trim_ws(F.col("transaction_completed")).alias("_time_text"),
+        "transaction_completed",
         "order_type",
         "order_source",
         "order_method",
@@ -65,7 +65,7 @@ def parse_transactions(
         "receipt_id",
         F.coalesce(F.col("transaction_by"), F.lit(config.missing_staff)).alias("staff"),
         parse_plain_number(F.col("_dur_text"), trimmed=True).alias("duration_min"),
-        F.when(F.col("_has_time"), parse_wallclock(F.col("_time_text"), trimmed=True)).alias("completed_at"),
+        F.when(F.col("_has_time"), parse_wallclock(F.col("transaction_completed"))).alias("completed_at"),
         "order_type",
         "order_source",
         "order_method",

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillpace.config import ScorecardConfig
-from tillpace.functions import micros_to_double
+from tillpace.functions import merged_sums, sum_to_double
 from tillpace.operators.acquisitions import receipt_rollup
 from tillpace.operators.channels import drop_delivery_and_nonstop
 from tillpace.operators.speed import finish_speed, merge_partials
@@ -223,7 +223,7 @@ class ScorecardRefresh:
         return state.groupBy("staff", "in_store", is_peak.alias("is_peak")).agg(
             F.sum("rows").cast("long").alias("rows"),
             F.sum("timed_rows").cast("long").alias("timed_rows"),
-            micros_to_double(F.sum("seconds_micros")).alias("seconds_sum"),
+            sum_to_double(merged_sums(F.col("seconds_sum"))).alias("seconds_sum"),
             F.sum("within_target").cast("long").alias("within_target"),
         )
 
