@@ -29,7 +29,7 @@ def read_vocabulary(path: str | None = None) -> bytes:
 class ByteVocabulary:
     """Encodes texts to little-endian 32-bit ids; keeps up to ``most`` parts."""
 
-    def __init__(self, ranks: bytes, most: int = 1_000_000):
+    def __init__(self, ranks: bytes, most: int = 250_000):
         table = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks.splitlines() if line)}
         self._encode = partial(tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=table, special_tokens=ADDED).encode, allowed_special="all")
         self._parts: dict[str, bytes] = {}
