@@ -6,7 +6,7 @@ import json
 import zipfile
 
 from tillpace.plans.scorecard import Scorecard
-from tillpace.sources.raw_files import export_records, file_intake, raw_tables
+from tillpace.sources.raw_files import export_columns, file_intake, raw_tables
 from tillpace.sources.workbooks import _as_time
 
 EXPORT = (
@@ -31,11 +31,22 @@ def _workbook(header, serial):
     return out.getvalue()
 
 
+def lines(content):
+    return [list(r.values()) for batch in export_columns(content) for r in batch.to_pylist()]
+
+
 def test_quoted_fields_and_named_columns():
-    assert list(export_records(EXPORT)) == [
+    assert lines(EXPORT) == [
         ["1", 'Ann "AJ", B', "1.5", "2026-03-02 15:00:00", "In-Store", None, "Register"],
         ["2", "Two\nlines", None, "2026-03-02 20:00:00", "In-Store", None, None]]
-    assert list(export_records(b"")) == []
+    assert lines(b"") == [] and lines(b"ReceiptID,TransactionBy\n") == []
+
+
+def test_uneven_lines_damaged_letters_and_long_fields():
+    long = "x" * 3_000_000
+    content = b'"Receipt\nID",TransactionBy,OrderType\n1,Ann\n2,"B, o",In-Store,more\n\n3,C\xff,"' + long.encode() + b'\r\n"\n   \n'
+    assert lines(content) == [[None, "C\ufffd", None, None, long + "\r\n", None, None], [None, "Ann", None, None, None, None, None],
+                              [None, "B, o", None, None, "In-Store", None, None], [None] * 7]
 
 
 def test_serial_times_are_whole_and_impossible_ones_missing():

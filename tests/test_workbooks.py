@@ -4,9 +4,12 @@ import datetime as dt
 import io
 import os
 import tempfile
+import tracemalloc
 import zipfile
 
-from tillpace.sources.workbooks import decode_fee_workbooks, workbook_lines, workbook_rejects
+import pytest
+
+from tillpace.sources.workbooks import RejectedFile, decode_fee_workbooks, decode_workbook, workbook_lines, workbook_rejects
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -78,3 +81,16 @@ def test_decoder_reads_good_files_and_rejects_bad_ones(spark):
         "nosheet.xlsx": "no_report_sheet",
         "nocash.xlsx": "missing_column:TransactionDate,CashValue",
     }
+
+
+def test_memory_stays_that_of_the_values_and_a_damaged_end_rejects_all():
+    header = "".join(f'<c t="inlineStr"><is><t>{h}</t></is></c>' for h in ["ReceiptID", "TransactionDate", "CashValue", "Budtender"])
+    row = f'<row>{_n("A2", 7)}{_n("B2", 46085.5)}{_n("C2", 25)}<c r="D2" t="inlineStr"><is><t>Ann</t></is></c></row>'
+    body = f"<row>{header}</row>" + row * 60_000
+    tracemalloc.start()
+    batches = decode_workbook("a", _book({"Report": body}))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sum(len(b) for b in batches) == 60_000 and peak < 4 * len(body)
+    with pytest.raises(RejectedFile, match="unreadable"):
+        decode_workbook("a", _book({"Report": body + "<row><c"}))

@@ -19,9 +19,8 @@ from tillpace.sinks.pages import write_pages
 from tillpace.sinks.tables import publish_tables, read_published
 from tillpace.sources import exclusions as excl
 from tillpace.sources import fees, transactions
-from tillpace.sources.raw_files import decoded_workbooks, file_intake, raw_tables, transaction_lines
+from tillpace.sources.raw_files import file_intake, raw_tables
 from tillpace.sources.tables import load_tables
-from tillpace.sources.workbooks import workbook_lines
 
 LUNCH_HOURS = (11, 12, 13)
 
@@ -138,8 +137,8 @@ def report_order(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def workbook_vs_pages(spark: SparkSession, folder: str) -> DataFrame:
-    t = load_tables(spark, folder)
-    return reports.workbook_vs_pages(Scorecard(t), Scorecard(t, exclusions=None))
+    sc = _sc(spark, folder)
+    return reports.workbook_vs_pages(sc, sc.with_exclusions(None))
 
 
 def staff_only_in_fees(spark: SparkSession, folder: str) -> DataFrame:
@@ -158,14 +157,16 @@ def scorecard_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_scorecard_workbook(spark: SparkSession, folder: str, output: str) -> str:
-    """Write the overall, peak and thresholds tables of one run under ``output``.
+    """Write the overall, peak and thresholds tables of one run under ``output``, and the
+    fee workbooks that it skipped with the reasons.
 
-    All three come from one scorecard, so they share inputs and quartiles; the peak table
+    The tables come from one scorecard, so they share inputs and quartiles; the peak table
     is written with its full schema even when empty. Returns the published run id.
     """
     sc = _sc(spark, folder)
     return publish_tables(
-        {"overall": sc.overall_scorecard, "peak": sc.peak_scorecard, "thresholds": sc.scorecard_thresholds},
+        {"overall": sc.overall_scorecard, "peak": sc.peak_scorecard, "thresholds": sc.scorecard_thresholds,
+         "skipped_files": fees.fee_file_quarantine(sc.tables.fee_files)},
         output,
     )
 
@@ -209,16 +210,6 @@ def raw_file_intake(spark: SparkSession, folder: str) -> DataFrame:
     return file_intake(files, tables, decoded, Scorecard(tables).parsed_transactions)
 
 
-def decode_fee_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Fee lines of the delivered workbooks that can be read whole."""
-    return workbook_lines(decoded_workbooks(_raw_files(spark, folder)))
-
-
-def read_transaction_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw transaction lines of the delivered CSV exports, matched by header name."""
-    return transaction_lines(_raw_files(spark, folder))
-
-
 def _raw_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/raw_files.parquet")
 

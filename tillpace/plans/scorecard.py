@@ -106,6 +106,12 @@ class Scorecard:
             exclusions = current_exclusions(tables.exclusion_lists)
         self.exclusions = exclusions
 
+    def with_exclusions(self, exclusions: DataFrame | None) -> "Scorecard":
+        """The same run for other former staff, sharing this one's partial tables."""
+        other = Scorecard(self.tables, self.config, exclusions, self._given_partials, self._given_rollup)
+        other.hour_partials, other.all_fee_metrics = self.hour_partials, self.all_fee_metrics
+        return other
+
     def _exclude(self, df: DataFrame) -> DataFrame:
         return df if self.exclusions is None else drop_excluded(df, self.exclusions)
 
@@ -204,11 +210,15 @@ class Scorecard:
             return merge_receipt_rollup(self._given_rollup)
         return receipt_rollup(self.fee_lines)
 
+    @cached_property
+    def all_fee_metrics(self) -> DataFrame:
+        """Per staff member, before exclusions: every fee count the views use."""
+        return snapshot(staff_fee_metrics(self.receipt_rollup))
+
     @cached_property
     def fee_metrics(self) -> DataFrame:
-        """Per staff member (former staff removed): every fee count the views use."""
-        metrics = snapshot(staff_fee_metrics(self.receipt_rollup))
-        return self._exclude(metrics)
+        """The fee counts without former staff."""
+        return self._exclude(self.all_fee_metrics)
 
     @cached_property
     def acquisition_summary(self) -> DataFrame:

@@ -10,7 +10,9 @@ import csv
 import io
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.csv as arrow_csv
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,38 +35,56 @@ RAW_COLUMNS = [f.name for f in TXN_TIMES_SCHEMA.fields if f.name != "export_id"]
 CHUNK_LINES = 50_000
 
 
-def export_records(content: bytes) -> Iterator[list[str | None]]:
-    """The records below the header of a CSV export, in the order of ``RAW_COLUMNS``.
+def export_columns(content: bytes) -> Iterator[pa.RecordBatch]:
+    """The lines below the header of a CSV export as text, in the columns ``RAW_COLUMNS``.
 
     Columns are found by trimmed header name; one that the header lacks, and an empty
-    field, are None. A quoted field may hold commas, doubled quotes and line breaks.
+    field, are null. A quoted field may hold commas, doubled quotes and line breaks. A line
+    with too few fields lacks the last columns, and surplus fields are ignored; such lines
+    come after the others.
     """
+    try:
+        content.decode("utf-8")
+    except UnicodeDecodeError:
+        content = content.decode("utf-8", "replace").encode()
+    content = content.removeprefix("\ufeff".encode())
     csv.field_size_limit(2**31 - 1)
-    records = csv.reader(io.StringIO(content.decode("utf-8-sig", "replace"), newline=""))
-    header = [h.strip() for h in next(records, [])]
+    header = [h.strip() for h in next(csv.reader(io.TextIOWrapper(io.BytesIO(content), "utf-8", newline="")), [])]
+    if not header:
+        return
     completion = next((h for h in COMPLETION_HEADERS if h in header), None)
     names = {column: name for name, column in HEADER_TO_COLUMN.items()} | {"transaction_completed": completion}
     places = [header.index(names[c]) if names[c] in header else None for c in RAW_COLUMNS]
-    for record in records:
-        if record:
-            yield [record[i] or None if i is not None and i < len(record) else None for i in places]
+    uneven: list[str] = []
+
+    def put_aside(row: arrow_csv.InvalidRow) -> str:
+        uneven.append(row.text)
+        return "skip"
+
+    fields = [str(i) for i in range(len(header))]
+    # One block holds the whole file, so that no quoted field can reach across two.
+    table = arrow_csv.read_csv(
+        io.BytesIO(content),
+        arrow_csv.ReadOptions(use_threads=False, block_size=len(content) + 1, column_names=fields, skip_rows_after_names=1),
+        arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=put_aside),
+        arrow_csv.ConvertOptions(column_types={f: pa.string() for f in fields}, null_values=[""], strings_can_be_null=True, include_columns=[str(i) for i in sorted({i for i in places if i is not None})]),
+    )
+    lines = pa.table([pa.nulls(table.num_rows, pa.string()) if i is None else table[str(i)] for i in places], RAW_COLUMNS)
+    yield from lines.to_batches(max_chunksize=CHUNK_LINES)
+    rest = [record for text in uneven for record in csv.reader(io.StringIO(text, newline="")) if record]
+    if rest:
+        yield pa.record_batch([pa.array([r[i] or None if i is not None and i < len(r) else None for r in rest], pa.string()) for i in places], RAW_COLUMNS)
 
 
 def transaction_lines(files: DataFrame) -> DataFrame:
     """Raw transaction lines of every export among ``files`` (file_id, path, content)."""
-    schema = pa.schema([("export_id", pa.int64()), *[(c, pa.string()) for c in RAW_COLUMNS]])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
-                rows = []
-                for record in export_records(content.as_py()):
-                    rows.append((file_id, *record))
-                    if len(rows) == CHUNK_LINES:
-                        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
-                        rows = []
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
+                for lines in export_columns(content.as_py()):
+                    ids = pa.array([file_id], pa.int64()).take(pa.array(np.zeros(len(lines), np.int64)))
+                    yield pa.RecordBatch.from_arrays([ids, *lines.columns], ["export_id", *RAW_COLUMNS])
 
     exports = files.where(F.col("path").endswith(".csv")).select("file_id", "content")
     return exports.mapInArrow(run, "export_id long, " + ", ".join(f"{c} string" for c in RAW_COLUMNS))
@@ -86,7 +106,7 @@ def former_staff_file(files: DataFrame) -> DataFrame:
 
 def raw_tables(files: DataFrame) -> tuple[RawTables, DataFrame]:
     """The scorecard's input tables from ``files`` (file_id, path, received_at, content),
-    and the decoded workbook rows with the reasons for rejected ones."""
+    and the decoded workbook rows with the reasons for rejected ones. Each file is decoded once."""
     decoded = snapshot(decoded_workbooks(files))
     strings = lambda values: F.array(*[F.lit(v) for v in values])
     exports = files.where(F.col("path").endswith(".csv"))
@@ -98,7 +118,7 @@ def raw_tables(files: DataFrame) -> tuple[RawTables, DataFrame]:
                          F.lit(WORKBOOK_MAGIC_HEX).alias("head_hex"), strings(["Report"]).alias("sheets"), strings(REQUIRED_FEE_COLUMNS).alias("report_header"))
     fees = decoded.where("error is null").select("file_id", "sheet", "receipt_id", "fee_donation_name", "transaction_date", "cash_value", "budtender")
     lists = former_staff_file(files).select(F.lit(1).cast("long").alias("version"), F.col("received_at").alias("committed_at"), "former_staff")
-    return RawTables(tx_exports=exports, txn_times=transaction_lines(files), fee_files=books, fee_lines=fees, exclusion_lists=lists), decoded
+    return RawTables(tx_exports=exports, txn_times=snapshot(transaction_lines(files)), fee_files=books, fee_lines=fees, exclusion_lists=lists), decoded
 
 
 def file_intake(files: DataFrame, tables: RawTables, decoded: DataFrame, parsed: DataFrame) -> DataFrame:

@@ -50,6 +50,7 @@ _ARROW_SCHEMA = pa.schema([
     ("budtender", pa.string()), ("error", pa.string()),
 ])
 
+BATCH_ROWS = 20_000
 _EPOCH_1900 = dt.datetime(1899, 12, 30)
 _EPOCH_1904 = dt.datetime(1904, 1, 1)
 _CELL_REF = re.compile(r"([A-Z]+)")
@@ -94,11 +95,25 @@ def _sheet_path(zf: zipfile.ZipFile, sheet: str) -> tuple[str, bool]:
     raise RejectedFile("unreadable")
 
 
+def _ended(zf: zipfile.ZipFile, path: str, tag: str):
+    """Each element ``tag`` of a part once it is complete; it is dropped again afterwards."""
+    with zf.open(path) as part:
+        open_elements = []
+        for event, node in ET.iterparse(part, ("start", "end")):
+            if event == "start":
+                open_elements.append(node)
+                continue
+            open_elements.pop()
+            if node.tag == tag:
+                yield node
+                if open_elements:
+                    open_elements[-1].remove(node)
+
+
 def _cells(zf: zipfile.ZipFile, path: str, shared: list[str]):
     """(row number, cell values) per sheet row; values are str, float, bool or None, with
     missing cells filled, and row numbers taken from the sheet (empty rows are absent)."""
-    root = ET.fromstring(zf.read(path))
-    for seq, row in enumerate(root.iter(f"{_MAIN}row"), start=1):
+    for seq, row in enumerate(_ended(zf, path, f"{_MAIN}row"), start=1):
         number = int(row.get("r")) if row.get("r") else seq
         values: dict[int, object] = {}
         for i, c in enumerate(row.iter(f"{_MAIN}c")):
@@ -158,60 +173,54 @@ def _as_number(v):
         return None
 
 
-def decode_workbook(content: bytes, sheet: str = "Report") -> list[dict]:
-    """All rows of ``sheet`` as fee-line dictionaries; raises RejectedFile when unusable."""
+def decode_workbook(path: str, content: bytes, sheet: str = "Report") -> list[pa.RecordBatch]:
+    """All rows of ``sheet`` as fee lines; raises RejectedFile when unusable.
+
+    The sheet is read event by event and its rows are kept as columns, so the memory is that
+    of the values; they are given out only when the whole file has proved good.
+    """
     if not content or not zipfile.is_zipfile(io.BytesIO(content)):
         raise RejectedFile("unreadable")
+    done, rows = [], []
+
+    def flush() -> None:
+        columns = zip(*rows)
+        done.append(pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _ARROW_SCHEMA)], schema=_ARROW_SCHEMA))
+        rows.clear()
+
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
-        path, date1904 = _sheet_path(zf, sheet)
+        part, date1904 = _sheet_path(zf, sheet)
         shared = []
         if "xl/sharedStrings.xml" in zf.namelist():
-            shared = [_text(si) for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).iter(f"{_MAIN}si")]
-        rows = list(_cells(zf, path, shared))
+            shared = [_text(si) for si in _ended(zf, "xl/sharedStrings.xml", f"{_MAIN}si")]
+        cells = _cells(zf, part, shared)
+        header = [h if isinstance(h, str) else _as_text(h) for h in next(cells, (1, []))[1]]
+        where = [header.index(name) if name in header else None for name in FEE_COLUMNS]
+        for number, values in cells:
+            receipt, fee, at, cash, staff = [values[i] if i is not None and i < len(values) else None for i in where]
+            rows.append((path, sheet, number, _as_text(receipt), _as_text(fee), _as_time(at, date1904), _as_number(cash), _as_text(staff), None))
+            if len(rows) == BATCH_ROWS:
+                flush()
+        if rows:
+            flush()
     except RejectedFile:
         raise
     except DAMAGE as exc:
         raise RejectedFile("unreadable") from exc
-    header = [h if isinstance(h, str) else _as_text(h) for h in (rows[0][1] if rows else [])]
     missing = [c for c in REQUIRED_FEE_COLUMNS if c not in header]
     if missing:
         raise RejectedFile("missing_column:" + ",".join(missing))
-    where = {name: header.index(name) for name in FEE_COLUMNS if name in header}
-    out = []
-    for n, cells in rows[1:]:
-
-        def get(name, cells=cells):
-            idx = where.get(name)
-            return cells[idx] if idx is not None and idx < len(cells) else None
-
-        out.append({
-            "sheet": sheet,
-            "row": n,
-            "receipt_id": _as_text(get("ReceiptID")),
-            "fee_donation_name": _as_text(get("FeeDonationName")),
-            "transaction_date": _as_time(get("TransactionDate"), date1904),
-            "cash_value": _as_number(get("CashValue")),
-            "budtender": _as_text(get("Budtender")),
-            "error": None,
-        })
-    return out
+    return done
 
 
 def _decode_batches(batches, sheet: str):
     for batch in batches:
-        records = []
-        for path, content in zip(batch.column("path").to_pylist(), batch.column("content").to_pylist()):
+        for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
             try:
-                rows = decode_workbook(content, sheet)
+                yield from decode_workbook(path, content.as_py(), sheet)
             except RejectedFile as exc:
-                rows = [{"sheet": None, "row": None, "receipt_id": None, "fee_donation_name": None,
-                         "transaction_date": None, "cash_value": None, "budtender": None, "error": str(exc)}]
-            for r in rows:
-                r["path"] = path
-            records.extend(rows)
-        if records:
-            yield pa.RecordBatch.from_pylist(records, schema=_ARROW_SCHEMA)
+                yield pa.RecordBatch.from_pylist([{"path": path, "error": str(exc)}], schema=_ARROW_SCHEMA)
 
 
 def decode_fee_workbooks(spark: SparkSession, folder: str, sheet: str = "Report", glob: str | None = None) -> DataFrame:
