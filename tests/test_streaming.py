@@ -5,13 +5,15 @@ import tempfile
 from types import SimpleNamespace
 from unittest.mock import patch
 
+import pytest
 from builders import FEE_HEADER, HEADER, fee_row, tx_row
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tillpace import scorecard
 from tillpace.sources.tables import SCHEMAS, RawTables
 from tillpace.streaming import RefreshFolders, ScorecardRefresh
-from tillpace.streaming.refresh import append_state
+from tillpace.streaming.refresh import StateStore
 
 DAY = dt.datetime(2026, 3, 2, 9, 0)
 
@@ -55,18 +57,56 @@ def test_refresh_equals_batch_across_increments_and_restarts(spark):
     for part in splits:
         for name, ids in part.items():
             _land(spark, folders, name, [r for r in data[name] if r[key[name]] in ids])
-        ScorecardRefresh(spark, folders, files_per_batch=2).refresh()  # a new run each time
+        ScorecardRefresh(spark, folders, files_per_batch=2, compact_after=2).refresh()  # a new run each time
     batch = scorecard(RawTables(**{n: spark.createDataFrame(rows, SCHEMAS[n]) for n, rows in data.items()}))
     refresh = ScorecardRefresh(spark, folders)
     assert _rows(refresh.refresh()) == _rows(batch.overall_scorecard)
     assert _rows(refresh.scorecard().peak_scorecard) == _rows(batch.peak_scorecard)
-    # A batch written twice (a retry) is read once, whichever attempt comes first by id.
-    path = folders.state("speed_partials")
-    first = spark.read.parquet(path).where("batch_id = 0").drop("batch_id", "attempt").checkpoint()
-    for attempt in ("0" * 32, "f" * 32):
+
+
+SCHEMA = StructType([StructField("staff", StringType()), StructField("rows", LongType())])
+
+
+def _merge(df):
+    return df.groupBy("staff").agg(F.sum("rows").alias("rows"))
+
+
+def _state(store):
+    return {r.staff: r.rows for r in _merge(store.read(SCHEMA)).collect()}
+
+
+def test_retried_batches_count_once_before_and_after_compaction(spark):
+    store = StateStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    assert _state(store) == {} and not store.compact(SCHEMA, _merge, 1)
+    batch = lambda n: spark.createDataFrame([("Ann", n), ("Bo", 1)], SCHEMA)
+    for attempt in ("b" * 32, "0" * 32, "f" * 32):
         with patch("tillpace.streaming.refresh.uuid.uuid4", return_value=SimpleNamespace(hex=attempt)):
-            append_state(first, path, 0)
-    assert _rows(ScorecardRefresh(spark, folders).scorecard().overall_scorecard) == _rows(batch.overall_scorecard)
+            store.append(batch(10), 0)
     # An attempt that broke off before it was marked complete changes nothing.
-    first.limit(1).withColumns({"batch_id": F.lit(0), "attempt": F.lit("00")}).write.mode("append").partitionBy("batch_id", "attempt").parquet(path)
-    assert _rows(ScorecardRefresh(spark, folders).scorecard().overall_scorecard) == _rows(batch.overall_scorecard)
+    batch(7).withColumns({"batch_id": F.lit(0), "attempt": F.lit("00")}).write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{store.path}/since--1/rows")
+    store.append(batch(20), 1)
+    assert _state(store) == {"Ann": 30, "Bo": 2}
+    assert not store.compact(SCHEMA, _merge, 3) and store.compact(SCHEMA, _merge, 2)
+    store.append(batch(20), 1)  # the batch before a crash comes again after it
+    store.append(batch(40), 2)
+    assert _state(store) == {"Ann": 70, "Bo": 3}
+    # A publication reads the snapshot and the batches since, nothing older.
+    assert all("since-1/" in f or "merged-1-" in f for f in store.read(SCHEMA).inputFiles())
+
+
+def test_a_crash_during_compaction_loses_and_repeats_nothing(spark):
+    store = StateStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    for n in range(3):
+        store.append(spark.createDataFrame([("Ann", 1)], SCHEMA), n)
+
+    def broken(df):
+        # Fails on the executors after some rows were written.
+        return _merge(df).union(spark.range(1).select(F.lit("Bo"), F.raise_error(F.lit("lost")).cast("long")))
+
+    with pytest.raises(Exception, match="lost"):
+        store.compact(SCHEMA, broken, 1)
+    assert _state(store) == {"Ann": 3} and store.current() == (-1, None)
+    with patch.object(type(spark), "createDataFrame", side_effect=RuntimeError("stopped before naming it")), pytest.raises(RuntimeError):
+        store.compact(SCHEMA, _merge, 1)
+    assert _state(store) == {"Ann": 3}
+    assert store.compact(SCHEMA, _merge, 1) and _state(store) == {"Ann": 3} and store.current()[0] == 2

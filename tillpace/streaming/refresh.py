@@ -10,7 +10,9 @@ to a state folder in the shared work folder:
 
 Because the in-store preference, former-staff removal and the quartiles are global, the
 scorecard is never updated by deltas: after each batch it is finished in batch from the
-whole state and the overall, peak and thresholds tables are published again.
+state and the overall, peak and thresholds tables are published again. Every so many batches
+the state is merged into a snapshot, so a publication reads one row for each key and the
+newest batches, however long the stream has run.
 
 Exactly once. The stream checkpoints record which files each batch read, so a restart
 resumes where it stopped. A retried batch writes its state under a new attempt id and
@@ -23,6 +25,7 @@ the lines that refer to them.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -32,7 +35,7 @@ from pyspark.sql.types import StructType
 
 from tillpace.config import ScorecardConfig
 from tillpace.functions import merged_sums, sum_to_double
-from tillpace.operators.acquisitions import receipt_rollup
+from tillpace.operators.acquisitions import merge_receipt_rollup, receipt_rollup
 from tillpace.operators.channels import drop_delivery_and_nonstop
 from tillpace.operators.speed import finish_speed, merge_partials
 from tillpace.plans.scorecard import PARTIAL_KEYS, Scorecard, channel_partials
@@ -75,45 +78,93 @@ def landed_tables(spark: SparkSession, folders: RefreshFolders) -> RawTables:
     return RawTables(**{name: read_landed(spark, folders, name) for name in SCHEMAS})
 
 
-def append_state(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append one batch's state under a fresh attempt id; earlier attempts stay.
+@dataclass(frozen=True)
+class StateStore:
+    """Mergeable state of one stream: a merged snapshot, and the batches since it.
 
-    A second, tiny table names the attempts that were written completely. It is appended to
-    last, so a crash in between leaves an attempt that no reader takes.
+    ``snapshots`` names every finished snapshot and the last batch it holds. The batches that
+    follow it are kept in a folder of their own, so a reader opens the newest snapshot and
+    that folder, and nothing older.
     """
-    attempt = uuid.uuid4().hex
-    (
-        df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
-        .withColumn("attempt", F.lit(attempt))
-        .write.mode("append")
-        .partitionBy("batch_id", "attempt")
-        .parquet(path)
-    )
-    marker = df.sparkSession.range(1).select(F.lit(int(batch_id)).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt"))
-    marker.write.mode("append").parquet(f"{path}-complete")
-
-
-def read_state(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Saved state with one complete attempt per batch (the smallest attempt id), or empty."""
-    full = StructType(list(schema.fields)).add("batch_id", "long").add("attempt", "string")
-    try:
-        rows = spark.read.schema(full).parquet(path)
-        complete = spark.read.schema("batch_id long, attempt string").parquet(f"{path}-complete")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-    kept = complete.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return rows.join(kept, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
+
+    spark: SparkSession
+    path: str
+
+    def current(self) -> tuple[int, str | None]:
+        """The last batch within the newest snapshot (-1 before the first), and its folder."""
+        try:
+            known = self.spark.read.schema("last_batch long, folder string").parquet(f"{self.path}/snapshots")
+        except AnalysisException:
+            return -1, None
+        newest = known.orderBy(F.desc("last_batch"), "folder").first()
+        return (newest.last_batch, newest.folder) if newest else (-1, None)
+
+    def _since(self, last_batch: int) -> str:
+        return f"{self.path}/since-{last_batch}"
+
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        """Append one batch's state under a fresh attempt id; earlier attempts stay.
+
+        A second, tiny table names the attempts that were written completely. It is appended
+        to last, so a crash in between leaves an attempt that no reader takes. A repeated
+        batch that the snapshot holds already is left out.
+        """
+        last_batch, _ = self.current()
+        if batch_id <= last_batch:
+            return
+        attempt = uuid.uuid4().hex
+        rows = df.withColumns({"batch_id": F.lit(int(batch_id)).cast("long"), "attempt": F.lit(attempt)})
+        rows.write.mode("append").partitionBy("batch_id", "attempt").parquet(f"{self._since(last_batch)}/rows")
+        marker = self.spark.range(1).select(F.lit(int(batch_id)).cast("long").alias("batch_id"), F.lit(attempt).alias("attempt"))
+        marker.write.mode("append").parquet(f"{self._since(last_batch)}/complete")
+
+    def _complete(self, last_batch: int) -> DataFrame | None:
+        """One complete attempt of each batch since the snapshot: the smallest attempt id."""
+        try:
+            complete = self.spark.read.schema("batch_id long, attempt string").parquet(f"{self._since(last_batch)}/complete")
+        except AnalysisException:
+            return None
+        return complete.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+
+    def read(self, schema: StructType) -> DataFrame:
+        """All state so far; rows of one key may come from the snapshot and from batches."""
+        last_batch, folder = self.current()
+        merged = self.spark.read.schema(schema).parquet(folder) if folder else self.spark.createDataFrame([], schema)
+        kept = self._complete(last_batch)
+        if kept is None:
+            return merged
+        full = StructType(list(schema.fields)).add("batch_id", "long").add("attempt", "string")
+        rows = self.spark.read.schema(full).parquet(f"{self._since(last_batch)}/rows")
+        return merged.unionByName(rows.join(kept, ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt"))
+
+    def compact(self, schema: StructType, merge: Callable[[DataFrame], DataFrame], after: int) -> bool:
+        """Merge everything into a new snapshot once ``after`` batches have come since the last.
+
+        The snapshot counts from the moment it is named, after all of it is written. A crash
+        before that leaves the old one with its batches in force, one after it the new one; so
+        no batch is lost or counted twice. Superseded files stay where they are.
+        """
+        last_batch, _ = self.current()
+        kept = self._complete(last_batch)
+        found = kept.agg(F.count("*").alias("n"), F.max("batch_id").alias("last")).first() if kept is not None else None
+        if not found or found.n < after:
+            return False
+        folder = f"{self.path}/merged-{found.last}-{uuid.uuid4().hex}"
+        merge(self.read(schema)).select(*schema.names).write.parquet(folder)
+        self.spark.createDataFrame([(found.last, folder)], "last_batch long, folder string").coalesce(1).write.mode("append").parquet(f"{self.path}/snapshots")
+        return True
 
 
 class ScorecardRefresh:
     """Streams of deliveries into mergeable state, and the scorecard finished from it."""
 
     def __init__(self, spark: SparkSession, folders: RefreshFolders, config: ScorecardConfig | None = None,
-                 files_per_batch: int | None = None):
+                 files_per_batch: int | None = None, compact_after: int = 20):
         self.spark = spark
         self.folders = folders
         self.config = config or ScorecardConfig()
         self.files_per_batch = files_per_batch
+        self.compact_after = compact_after
 
     # ---- per-batch state ---------------------------------------------------------
 
@@ -131,11 +182,22 @@ class ScorecardRefresh:
         empty = self.spark.createDataFrame([], SCHEMAS["txn_times" if kind == "speed" else "fee_lines"])
         return (self.speed_state(empty) if kind == "speed" else self.fee_state(empty)).schema
 
+    @property
+    def speed_store(self) -> StateStore:
+        return StateStore(self.spark, self.folders.state("speed_partials"))
+
+    @property
+    def fee_store(self) -> StateStore:
+        return StateStore(self.spark, self.folders.state("fee_rollup"))
+
     def saved_speed_state(self) -> DataFrame:
-        return read_state(self.spark, self.folders.state("speed_partials"), self._state_schema("speed"))
+        return self.speed_store.read(self._state_schema("speed"))
 
     def saved_fee_state(self) -> DataFrame:
-        return read_state(self.spark, self.folders.state("fee_rollup"), self._state_schema("fees"))
+        return self.fee_store.read(self._state_schema("fees"))
+
+    def _merged_speed(self, state: DataFrame) -> DataFrame:
+        return merge_partials(state, PARTIAL_KEYS, self.config.sweep_targets)
 
     # ---- finishing -----------------------------------------------------------------
 
@@ -173,7 +235,8 @@ class ScorecardRefresh:
 
     def process_transactions(self, publish: bool = True) -> None:
         def handle(batch: DataFrame, batch_id: int) -> None:
-            append_state(self.speed_state(batch), self.folders.state("speed_partials"), batch_id)
+            self.speed_store.append(self.speed_state(batch), batch_id)
+            self.speed_store.compact(self._state_schema("speed"), self._merged_speed, self.compact_after)
             if publish:
                 self.publish()
 
@@ -181,7 +244,8 @@ class ScorecardRefresh:
 
     def process_fees(self, publish: bool = True) -> None:
         def handle(batch: DataFrame, batch_id: int) -> None:
-            append_state(self.fee_state(batch), self.folders.state("fee_rollup"), batch_id)
+            self.fee_store.append(self.fee_state(batch), batch_id)
+            self.fee_store.compact(self._state_schema("fees"), merge_receipt_rollup, self.compact_after)
             if publish:
                 self.publish()
 
@@ -261,4 +325,4 @@ class ScorecardRefresh:
         )
 
 
-__all__ = ["PARTIAL_KEYS", "RefreshFolders", "ScorecardRefresh", "append_state", "read_state"]
+__all__ = ["PARTIAL_KEYS", "RefreshFolders", "ScorecardRefresh", "StateStore"]
