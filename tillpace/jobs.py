@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillpace.config import ScorecardConfig
-from tillpace.plans import audits, followups, history, reports, trends
+from tillpace.plans import audits, followups, history, past_reports, reports, shifts, trends
 from tillpace.plans.scorecard import Scorecard
 from tillpace.session import new_work_folder, snapshot
 from tillpace.sinks.pages import write_pages
@@ -358,6 +358,34 @@ def transaction_history(spark: SparkSession, folder: str) -> DataFrame:
     return read_published(spark, output, "history")
 
 
+def fee_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged history of fee lines, as written to a fresh folder."""
+    return _written(spark, "fee-history", history.fee_history(load_tables(spark, folder)))
+
+
+def published_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Every past overall report, as written to a fresh folder."""
+    return _written(spark, "past-reports", past_reports.published_reports(_sc(spark, folder, exclusions=None)))
+
+
+def _written(spark: SparkSession, name: str, table: DataFrame) -> DataFrame:
+    output = new_work_folder(spark, name)
+    publish_tables({name: table}, output)
+    return read_published(spark, output, name)
+
+
+def signup_time_cost(spark: SparkSession, folder: str) -> DataFrame:
+    return shifts.signup_time_cost(_sc(spark, folder))
+
+
+def shift_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return shifts.shift_summary(_sc(spark, folder))
+
+
+def former_staff_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    return followups.former_staff_leaks(_sc(spark, folder))
+
+
 def approx_acquisitions(spark: SparkSession, folder: str) -> DataFrame:
     return trends.approx_acquisitions(_sc(spark, folder))
 

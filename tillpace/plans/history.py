@@ -1,4 +1,4 @@
-"""One history of sales from overlapping deliveries."""
+"""One history of sales, and one of fee lines, from overlapping deliveries."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillpace.config import ScorecardConfig
+from tillpace.sources.fees import accepted_fee_files, parse_fee_lines
 from tillpace.sources.tables import RawTables
 from tillpace.sources.transactions import parse_transactions
 
@@ -29,3 +30,18 @@ def transaction_history(tables: RawTables, config: ScorecardConfig | None = None
     return rows.groupBy("receipt_id").agg(
         *newest, F.count_distinct("export_id").alias("deliveries"), F.max("delivery")["export_id"].alias("last_export_id")
     )
+
+
+def fee_history(tables: RawTables, config: ScorecardConfig | None = None) -> DataFrame:
+    """One row per distinct fee line, with how often the fee was really charged.
+
+    Repeats inside a workbook are separate fees, repeats in other workbooks the same fee
+    delivered again; so ``charges`` is the largest number of copies in any one file.
+    """
+    config = replace(config or ScorecardConfig(), missing_staff=None)
+    line = ["receipt", "fee_name", "fee_at", "cash_value", "staff", "is_ff"]
+    per_file = parse_fee_lines(tables.fee_files, tables.fee_lines, config).groupBy(*line, "file_id").agg(F.count(F.lit(1)).alias("copies"))
+    files = accepted_fee_files(tables.fee_files, config).select("file_id", "received_at")
+    return per_file.join(files, "file_id").groupBy(*line).agg(
+        F.max("copies").alias("charges"), F.count(F.lit(1)).alias("files"), F.min(F.struct("received_at", "file_id"))["file_id"].alias("first_file_id")
+    )

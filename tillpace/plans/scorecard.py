@@ -62,6 +62,22 @@ def channel_partials(channel_rows: DataFrame, config: ScorecardConfig) -> DataFr
     return speed_partials(rows, PARTIAL_KEYS, config, config.sweep_targets, time_span="completed_at")
 
 
+def with_rates(speed: DataFrame, counts: DataFrame, count_col: str, keys: list[str]) -> DataFrame:
+    """Speed figures with the sign-ups of ``counts`` and their rates; 0 where it has no row."""
+    joined = speed.join(counts.select(*keys, F.col(count_col).alias("_count")), keys, "left")
+    acquisitions = F.coalesce(F.col("_count"), F.lit(0)).cast("long")
+    return joined.select(
+        *keys,
+        "txns",
+        "avg_mmss",
+        "pct_within_target",
+        "speed_tier",
+        acquisitions.alias("acquisitions"),
+        rate_per_100(acquisitions, F.col("txns")).alias("acq_per_100"),
+        conversion_rate(acquisitions, F.col("txns")).alias("conversion_rate"),
+    )
+
+
 FILTERED_COLUMNS = [
     "export_id",
     "receipt_id",
@@ -235,18 +251,7 @@ class Scorecard:
     # ---- scorecards ---------------------------------------------------------------
 
     def _with_rates(self, speed: DataFrame, counts: DataFrame, count_col: str) -> DataFrame:
-        joined = speed.join(counts.select("staff", F.col(count_col).alias("_count")), "staff", "left")
-        acquisitions = F.coalesce(F.col("_count"), F.lit(0)).cast("long")
-        return joined.select(
-            "staff",
-            "txns",
-            "avg_mmss",
-            "pct_within_target",
-            "speed_tier",
-            acquisitions.alias("acquisitions"),
-            rate_per_100(acquisitions, F.col("txns")).alias("acq_per_100"),
-            conversion_rate(acquisitions, F.col("txns")).alias("conversion_rate"),
-        )
+        return with_rates(speed, counts, count_col, ["staff"])
 
     def _tiered(self, rated: DataFrame, thresholds: DataFrame) -> DataFrame:
         tier = acq_tier(F.col("acq_per_100"), F.col("p25"), F.col("p75"))
