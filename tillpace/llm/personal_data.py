@@ -7,6 +7,7 @@ trained on the result decides on every span whose format alone doesn't prove it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -47,21 +48,39 @@ MISLEADING = r"(?i)(?:version|release|build|isbn|issn|order|invoice|page|section
 
 
 _MATCHES = "array<struct<kind:string,start:int,end:int,before:string,value:string>>"
+MASKED = 256  # spans masked together
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of non-negative whole numbers, such as sums or maxima.
+
+    Each pass doubles the stretch that a total covers, so that the work stays near linear in
+    the number of values.
+    """
+    passes = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + F.lit(1))).cast("int"))
+
+    def double(totals: Column, n: Column) -> Column:
+        back = F.pow(F.lit(2.0), n).cast("int")
+        return F.transform(totals, lambda x, i: combine(x, F.coalesce(F.get(totals, i - back), F.lit(0))))
+
+    return F.aggregate(passes, values, double)
 
 
 def _matches(text: Column, kind: str, pattern: str) -> Column:
     """All matches in order, each with its place in code points and some text before it."""
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.filter(F.zip_with(F.split(text, pattern, -1), hits, lambda gap, hit: F.struct(F.length(gap).alias("gap"), F.right(gap, F.lit(24)).alias("before"), hit.alias("value"))), lambda x: x["value"].isNotNull())
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_MATCHES).alias("found"))
+    pairs = F.filter(F.zip_with(F.split(text, pattern, -1), hits, lambda gap, hit: F.struct((F.length(gap) + F.length(hit)).alias("long"), F.right(gap, F.lit(24)).alias("before"), hit.alias("value"))), lambda x: x["value"].isNotNull())
 
-    def add(done: Column, x: Column) -> Column:
-        begin = done["at"] + x["gap"]
-        end = begin + F.length(x["value"])
-        span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), x["before"].alias("before"), x["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["found"], F.array(span)).cast(_MATCHES).alias("found"))
+    def span(x: Column, end: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), (end - F.length(x["value"])).alias("start"), end.alias("end"), x["before"].alias("before"), x["value"].alias("value"))
 
-    found = F.aggregate(pairs, start, add, lambda done: done["found"])
+    ends = lambda found: _let(F.transform(found, lambda x: x["long"]), lambda sizes: _running(sizes, lambda a, b: a + b))
+    found = _let(pairs, lambda found: F.zip_with(found, ends(found), span)).cast(_MATCHES)
     return F.when(F.contains(text, F.lit(_NEEDS[kind])), found).otherwise(F.array().cast(_MATCHES)) if kind in _NEEDS else found
 
 
@@ -165,11 +184,24 @@ def masked(text: Column, spans: Column) -> Column:
     Of overlapping spans, the first by start is masked and the others' remainders go too.
     """
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    done = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
-    def add(done: Column, s: Column) -> Column:
-        gap = F.when(s["start"] >= done["at"], F.concat(F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit("<"), s["kind"], F.lit(">"))).otherwise("")
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["text"], gap).alias("text"))
+    def parts(found: Column, ends: Column) -> Column:
+        # What is kept before a span begins where all earlier spans have ended.
+        pieces = F.transform(found, lambda s, i: F.struct(F.coalesce(F.get(ends, i - 1), F.lit(0)).alias("at"), s["start"].alias("start"), s["kind"].alias("kind")))
+        groups = F.transform(F.sequence(F.lit(0), F.floor((F.size(found) - 1) / MASKED).cast("int")), lambda g: F.slice(pieces, g * MASKED + 1, F.lit(MASKED)))
+        rest = F.substring(text, F.element_at(ends, -1) + 1, F.length(text))
+        return F.concat(F.array_join(F.transform(groups, group), ""), rest)
+
+    def group(pieces: Column) -> Column:
+        # A place in a text is found by reading up to it, so each group reads its own part.
+        begin = pieces[0]["at"]
+        part = F.substring(text, begin + 1, F.greatest(F.element_at(pieces, -1)["start"] - begin, F.lit(0)))
+
+        def piece(part: Column, p: Column) -> Column:
+            kept = F.substring(part, p["at"] - begin + 1, p["start"] - p["at"])
+            return F.when(p["start"] >= p["at"], F.concat(kept, F.lit("<"), p["kind"], F.lit(">"))).otherwise("")
+
+        return _let(part, lambda part: F.array_join(F.transform(pieces, lambda p: piece(part, p)), ""))
 
-    rest = F.aggregate(ordered, done, add, lambda d: F.concat(d["text"], F.substring(text, d["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, rest).otherwise(text)
+    ends = lambda found: _let(F.transform(found, lambda s: s["end"]), lambda ends: _running(ends, F.greatest))
+    return F.when(F.size(spans) > 0, _let(ordered, lambda found: _let(ends(found), lambda ends: parts(found, ends)))).otherwise(text)
