@@ -59,7 +59,7 @@ def _frequencies(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.nda
     return tuple(np.concatenate(x) if out else np.zeros(0, np.int64) for x in (zip(*out) if out else [()] * 4))
 
 
-def _learned_terms(sample: DataFrame, most: int) -> list[np.ndarray]:
+def _learned_terms(sample: DataFrame) -> list[np.ndarray]:
     """For each kind, the terms that mark toxic texts beyond what chance explains."""
 
     def run(batches):
@@ -73,7 +73,7 @@ def _learned_terms(sample: DataFrame, most: int) -> list[np.ndarray]:
     share = F.col("hits") / F.col("n")
     surprise = F.col("hits") * F.log(share / rate) + F.when(share < 1, (F.col("n") - F.col("hits")) * F.log((1 - share) / (1 - rate))).otherwise(0)
     # A surprise of log(terms) is expected of the luckiest of so many terms.
-    rows = counts.where((share > 0.8) & (surprise > 16)).orderBy(surprise.desc(), "kind", "term").limit(most).collect()
+    rows = counts.where((share > 0.8) & (surprise > 16)).select("kind", "term").collect()  # fewer than the sample has words
     return [np.sort(np.array([r.term for r in rows if r.kind == kind], np.int64).view(np.uint64)) for kind in range(1 + len(BEGINNINGS))]
 
 
@@ -90,17 +90,18 @@ def _votes(texts: pa.Array, lexicons: list[np.ndarray], learned: list[np.ndarray
     return pa.ListArray.from_arrays(pa.array(np.arange(0, table.size + 1, table.shape[1], dtype=np.int32)), pa.array(table.ravel()))
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, most_terms: int = 5_000) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> DataFrame:
     """(doc_id, score, predicted) for every row of ``docs``; see :func:`scored_rows`."""
-    return scored_rows(docs, labels, ["doc_id"], sample_rows, most_terms).select("row.doc_id", "score", "predicted")
+    return scored_rows(docs, labels, ["doc_id"], sample_rows).select("row.doc_id", "score", "predicted")
 
 
-def scored_rows(docs: DataFrame, labels: DataFrame, keep: list[str], sample_rows: int = 20_000, most_terms: int = 5_000) -> DataFrame:
+def scored_rows(docs: DataFrame, labels: DataFrame, keep: list[str], sample_rows: int = 20_000) -> DataFrame:
     """The columns ``keep``, doc_id among them, in a struct ``row``, and score and predicted.
 
     ``labels`` (doc_id, toxic) are the only labels used; rows with nulls are left out. The
     terms come from a sample of about ``sample_rows`` labelled texts; the label model
-    counts the votes on all texts; the classifier learns from about ``sample_rows`` of them.
+    counts the votes on all texts; the classifier learns its posterior labels, also where a
+    label is known, from about ``sample_rows`` of them.
     A null or empty text gets the score of a text in which no voter fires. Repeated rows
     get equal scores, and a row without doc_id is scored like any other.
     """
@@ -109,7 +110,7 @@ def scored_rows(docs: DataFrame, labels: DataFrame, keep: list[str], sample_rows
     spread = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000))
     part = min(1.0, sample_rows / max(1, labels.count()))
     sample = texts.join(F.broadcast(labels.where(spread < part * 1_000_000)), "doc_id")  # sample_rows rows
-    learned = _learned_terms(sample, most_terms)
+    learned = _learned_terms(sample)
     lexicons = [TextBlock.of(pa.array(words.split())) for words in INSULTS.values()]
     lexicons = [np.sort(b.hashes(b.offsets[:-1], b.offsets[1:])) for b in lexicons]
 
@@ -131,7 +132,7 @@ def scored_rows(docs: DataFrame, labels: DataFrame, keep: list[str], sample_rows
     rows = known.where(spread < part * 1_000_000).groupBy("votes", pattern.alias("pattern"), "toxic").count().collect()  # sample_rows rows
     x = np.log1p(np.array([r["votes"] for r in rows], float).reshape(-1, len(VOTERS)))
     x = np.column_stack([x, x > 0])
-    target = np.array([posterior[r["pattern"]] if r["toxic"] is None else r["toxic"] for r in rows], float)
+    target = np.array([posterior[r["pattern"]] for r in rows], float)
     *weights, bias = fit_classifier(x, target, np.array([r["count"] for r in rows], float)).tolist()
     logit = F.lit(bias)
     for i in range(len(VOTERS)):
