@@ -25,69 +25,78 @@ CELLS = 64  # ranks among equal lengths are taken in so many cells at least
 CELL_ROWS = 1_000_000
 
 
-def _complement(left: np.ndarray, gap: int) -> list[int] | None:
-    """One, two or three available lengths that add up to ``gap``, the longest first."""
-    if left[gap] > 0:
-        return [gap]
-    there = left > 0
-
-    def pair(total: int, most: int) -> list[int] | None:
-        a = np.arange(min(most, total - 1), (total - 1) // 2, -1)
-        fits = a[there[a] & there[total - a] & ((2 * a != total) | (left[a] > 1))]
-        return [int(fits[0]), total - int(fits[0])] if len(fits) else None
-
-    if found := pair(gap, gap):
-        return found
-    for a in np.flatnonzero(there[:max(gap - 1, 0)])[::-1]:
-        if 3 * a < gap:
-            break
-        left[a] -= 1
-        there[a] = left[a] > 0
-        found = pair(gap - int(a), int(a))
-        left[a] += 1
-        there[a] = True
-        if found:
-            return [int(a), *found]
-    return None
+class LengthSums:
+    """Indexes from a sum to the available lengths that make it up.
+
+    For one, two and three lengths: the count of each length, and for each sum the longest
+    first length with which a pair or a triple is still there. Counts only fall, so an entry
+    only moves down, and a sum found impossible stays so.
+    """
+
+    def __init__(self, counts: dict[int, int], size: int):
+        self.left = [counts.get(length, 0) for length in range(size + 1)]
+        self.pairs = [total - 1 for total in range(size + 1)]
+        self.triples = [total - 2 for total in range(size + 1)]
+
+    def _there(self, *lengths: int) -> bool:
+        return all(self.left[x] >= lengths.count(x) for x in lengths)
+
+    def pair(self, total: int, most: int, *used: int) -> list[int] | None:
+        """Two lengths of at most ``most``, besides those that are ``used``."""
+        a, least = self.pairs[total], (total + 1) // 2
+        while a >= least and not self._there(a, total - a):
+            a -= 1
+        self.pairs[total] = a
+        a = min(a, most)
+        while a >= least and not (self.left[a] and self._there(a, total - a, *used)):
+            a -= 1
+        return [a, total - a] if a >= least else None
+
+    def triple(self, total: int, *used: int) -> list[int] | None:
+        a = self.triples[total]
+        while 3 * a >= total and not (self.left[a] and self.pair(total - a, a, a)):
+            a -= 1
+        self.triples[total] = a
+        while 3 * a >= total:
+            if self.left[a] and self._there(a, *used) and (found := self.pair(total - a, a, a, *used)):
+                return [a, *found]
+            a -= 1
+        return None
+
+    def complement(self, gap: int, used: int) -> list[int] | None:
+        """One, two or three lengths that add up to ``gap``, the longest first."""
+        return [gap] if self._there(gap, used) else self.pair(gap, gap, used) or self.triple(gap, used)
 
 
 def plan_sequences(counts: dict[int, int], size: int) -> list[tuple[list[int], int]]:
     """(lengths in one sequence, number of such sequences) for pieces of given lengths."""
-    left = np.zeros(size + 1, np.int64)
-    for length, n in counts.items():
-        left[length] = n
-    out = []
+    sums, out = LengthSums(counts, size), []
+    left = sums.left
 
     def consume(lengths: list[int]) -> None:
         uses = Counter(lengths)
-        times = min(int(left[x]) // n for x, n in uses.items())
+        times = min(left[x] // n for x, n in uses.items())
         for x, n in uses.items():
             left[x] -= n * times
         out.append((lengths, times))
 
     for length in range(size, 0, -1):
         while left[length] > 0:
-            left[length] -= 1
-            found = [] if length == size else _complement(left, size - length)
-            left[length] += 1
+            found = [] if length == size else sums.complement(size - length, length)
             if found is None:
                 break
             consume([length, *found])
     for length in range(size, 0, -1):
         while left[length] > 0:
             lengths, gap = [length], size - length
-            left[length] -= 1
-            taken = Counter()
-            while gap > 0 and len(fits := np.flatnonzero(left[:gap + 1] > 0)):
-                best = int(fits[-1])
-                n = min(int(left[best]), gap // best)
-                left[best] -= n
-                taken[best] += n
+            while gap > 0:
+                taken = Counter(lengths)
+                best = next((x for x in range(gap, 0, -1) if left[x] > taken[x]), 0)
+                if not best:
+                    break
+                n = min(left[best] - taken[best], gap // best)
                 lengths += [best] * n
                 gap -= n * best
-            for x, n in taken.items():
-                left[x] += n
-            left[length] += 1
             consume(lengths)
     return out
 
