@@ -164,6 +164,13 @@ def test_neighbours_reach_nine_tenths_of_brute_force(spark):
     assert copies == list(range(101, 101 + len(copies)))
 
 
+def test_repeated_vectors_count_once(spark):
+    rows = [(i, [1.0 + i / 100, 0.5]) for i in range(40)]
+    df = spark.createDataFrame(rows + rows[:25] + rows[:1], "vec_id long, embedding array<double>")
+    got = [(r["rank"], r.vec_id) for r in nearest_vectors(df, F.col("vec_id") == 0).collect()]
+    assert sorted(got) == [(k, 40 - k) for k in range(1, 21)]
+
+
 def test_empty_tables(odd):
     none = odd.where("false")
     learn = none.withColumn("learn", F.lit(True))

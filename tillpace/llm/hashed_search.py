@@ -100,7 +100,7 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, recall: float = 0
     ``vectors`` has vec_id and embedding; ``is_query`` is a condition on them. Every row but
     the query's own is a candidate; ties go to the smaller vec_id. Vectors that are null,
     zero, of another length than most, or hold a null or non-finite component take no part,
-    nor do rows without vec_id. The codes are learned from about ``sample_rows`` rows; all
+    nor do rows without vec_id. Rows repeating a vec_id count once. The codes are learned from about ``sample_rows`` rows; all
     rows are indexed. An empty table gives an empty result.
 
     Shards of the index and blocks of queries are even in size whatever the vectors are.
@@ -130,6 +130,13 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 20, recall: float = 0
     def run(table: pa.Table) -> pa.Table:
         ids, asks = table["vec_id"].to_numpy(), table["asks"].to_numpy()
         rows = table["x"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        order = np.lexsort((asks, ids))
+        repeated = order[1:][(ids[order[1:]] == ids[order[:-1]]) & (asks[order[1:]] == asks[order[:-1]])]
+        if len(repeated):
+            # Rows repeating a vec_id count once, by their least vector.
+            order = np.lexsort((*rows.T[::-1], asks, ids))
+            first = np.append(True, (ids[order[1:]] != ids[order[:-1]]) | (asks[order[1:]] != asks[order[:-1]]))
+            ids, asks, rows = ids[order[first]], asks[order[first]], rows[order[first]]
         found = search_shard(codes, ids[~asks], rows[~asks], ids[asks], rows[asks], k)
         near = [np.concatenate([f[i] for f in found]) if found else [] for i in (0, 1)]
         return pa.table({"query_id": pa.array(np.repeat(ids[asks], [len(f[0]) for f in found]) if found else [], pa.int64()), "vec_id": pa.array(near[0], pa.int64()), "score": pa.array(near[1], pa.float64())})
