@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField
 
-from tillpace.llm.blocks import TextBlock, annotate, mix, stored
+from tillpace.llm.blocks import TextBlock, annotate, mix, pieces, stored
 from tillpace.llm.weak_labels import fit_classifier, fit_label_model
 
 # Common English, German, French and Spanish insults, by what they attack.
@@ -64,8 +64,9 @@ def _learned_terms(sample: DataFrame) -> list[np.ndarray]:
 
     def run(batches):
         for batch in batches:
-            columns = _frequencies(batch["text"], batch["toxic"].to_numpy(zero_copy_only=False))
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["kind", "term", "n", "hits"])
+            for at, to in pieces(batch["text"]):
+                columns = _frequencies(batch["text"].slice(at, to - at), batch["toxic"].slice(at, to - at).to_numpy(zero_copy_only=False))
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["kind", "term", "n", "hits"])
 
     totals = sample.agg(F.count("*").alias("n"), F.sum("toxic").alias("hits")).first()
     rate = ((totals.hits or 0) + 1) / (totals.n + 2)
