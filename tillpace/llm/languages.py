@@ -7,6 +7,8 @@ a word at once for all languages; expectation-maximisation learns the probabilit
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -16,94 +18,124 @@ from pyspark.sql.types import DoubleType, StringType, StructField
 from tillpace.llm.blocks import TextBlock, annotate, unpacked
 from tillpace.llm.pieces import MARK, PieceVocabulary, read_model
 
-LONGEST = 12  # bytes of a piece
-STRETCH = 32  # bytes of a word that are segmented together; longer words go on in a new stretch
+SLICE_BYTES = 1 << 18  # bytes of distinct words whose segmentations are summed together
 _NO_LETTER = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 
 
 def word_pieces(model: bytes) -> list[bytes]:
-    """The single bytes, then the vocabulary's pieces without word marks."""
+    """The single bytes, then the vocabulary's pieces that can lie in a word."""
     plain = {p.replace(MARK, "").lower().encode() for p in PieceVocabulary(model).ids}
-    return [bytes([b]) for b in range(256)] + sorted(p for p in plain if 1 < len(p) <= LONGEST)
+    return [bytes([b]) for b in range(256)] + sorted(p for p in plain if len(p) > 1 and not _NO_LETTER[list(p)].any())
+
+
+class PieceIndex:
+    """Numbers of the pieces of each length, by their sorted hashes."""
+
+    def __init__(self, pieces: list[bytes]):
+        block = TextBlock.of(pa.array(pieces, pa.binary()))
+        keys, size = block.hashes(block.offsets[:-1], block.offsets[1:]), np.diff(block.offsets)
+        self.by_size = {}
+        for n in np.unique(size[256:]).tolist():
+            own = np.flatnonzero(size == n)
+            own = own[np.argsort(keys[own])]
+            self.by_size[n] = keys[own], own
 
 
 class Lattice:
-    """The pieces that end at each byte of some distinct words, for words of up to STRETCH."""
-
-    def __init__(self, block: TextBlock, starts: np.ndarray, ends: np.ndarray, pieces: tuple[np.ndarray, np.ndarray]):
-        self.length = ends - starts
-        self.n = len(starts)
-        self.edges = []  # (end, piece length, words, piece numbers)
-        keys, numbers = pieces
-        for end in range(1, int(self.length.max(initial=0)) + 1):
-            for size in range(1, min(end, LONGEST) + 1):
-                rows = np.flatnonzero(self.length >= end)
-                to = starts[rows] + end
-                found = block.hashes(to - size, to)
-                at = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
-                hit = keys[at] == found
-                self.edges.append((end, size, rows[hit], numbers[at[hit]]))
-
-    def forward(self, p: np.ndarray) -> np.ndarray:
-        """Summed probability of the first bytes of each word; p: piece by language."""
-        alpha = np.zeros((int(self.length.max(initial=0)) + 1, self.n, p.shape[1]))
-        alpha[0] = 1
-        for end, size, rows, piece in self.edges:
-            alpha[end, rows] += alpha[end - size, rows] * p[piece]
-        return alpha
-
-    def totals(self, alpha: np.ndarray) -> np.ndarray:
-        return alpha[self.length, np.arange(self.n)]
-
-    def expected(self, p: np.ndarray, count: np.ndarray) -> np.ndarray:
-        """Expected uses of each piece in words that occur ``count`` times."""
-        alpha = self.forward(p)
-        beta = np.zeros_like(alpha)
-        beta[self.length, np.arange(self.n)] = 1
-        uses, weight = np.zeros_like(p), (count / self.totals(alpha)[:, 0])[:, None]
-        for end, size, rows, piece in reversed(self.edges):
-            through = beta[end, rows] * p[piece]
-            uses[:, 0] += np.bincount(piece, (alpha[end - size, rows] * through * weight[rows])[:, 0], len(p))
-            beta[end - size, rows] += through
-        return uses
-
-
-def _distinct_words(texts: pa.Array, pieces: tuple[np.ndarray, np.ndarray]) -> tuple[Lattice, np.ndarray, np.ndarray]:
-    """The lattice of the distinct words, the number of each occurrence's word and its text."""
+    """Every way to put pieces together to some distinct words.
+
+    A border that no longer piece crosses lies in every segmentation, so words are split
+    there, and the sum over a word's segmentations is the product of its parts' sums. All
+    parts advance together, one byte a step. Sums are kept as logarithms, for any length.
+    """
+
+    def __init__(self, block: TextBlock, starts: np.ndarray, ends: np.ndarray, pieces: PieceIndex):
+        size = ends - starts
+        self.n, first = len(size), np.cumsum(size) - size
+        at = np.arange(size.sum()) - np.repeat(first - starts, size)
+        left = np.repeat(ends, size) - at
+        begins, sizes, numbers = [np.arange(len(at))], [np.ones(len(at), np.int64)], [block.data[at].astype(np.int64)]
+        crossed = np.zeros(len(at) + 1, np.int64)
+        for n, (keys, own) in pieces.by_size.items():
+            rows = np.flatnonzero(left >= n)
+            found = block.hashes(at[rows], at[rows] + n)
+            place = np.minimum(np.searchsorted(keys, found), len(keys) - 1)
+            hit = keys[place] == found
+            rows = rows[hit]
+            begins.append(rows)
+            sizes.append(np.full(len(rows), n))
+            numbers.append(own[place[hit]])
+            crossed[rows + 1] += 1
+            crossed[rows + n] -= 1
+        border = np.cumsum(crossed)[:-1] == 0
+        border[first] = True
+        part, heads = np.cumsum(border) - 1, np.flatnonzero(border)
+        # A part of n bytes has n + 1 nodes, one before each byte and one at its end.
+        begin, n = np.concatenate(begins), np.concatenate(sizes)
+        node = begin + part[begin]
+        step = begin + n - heads[part[begin]]
+        order = np.lexsort((node + n, step))
+        self.end, self.start, self.piece = (node + n)[order], node[order], np.concatenate(numbers)[order]
+        self.nodes = len(at) + len(heads)
+        self.last = np.append(heads[1:], len(at)) + np.arange(len(heads))
+        self.word = np.repeat(np.arange(self.n), size)[heads]
+        self.steps = np.searchsorted(step[order], np.arange(1, int(step.max(initial=0)) + 2)).tolist()
+
+    def forward(self, log_p: np.ndarray) -> np.ndarray:
+        """Logarithm of the summed probability up to each node; log_p: piece by language."""
+        total = np.zeros((self.nodes, log_p.shape[1]))
+        new = np.flatnonzero(np.diff(self.end, prepend=-1))  # each end's first piece
+        cuts = np.searchsorted(new, self.steps).tolist()
+        for at, to, a, b in zip(self.steps, self.steps[1:], cuts, cuts[1:]):
+            ways = total[self.start[at:to]] + log_p[self.piece[at:to]]
+            total[self.end[new[a:b]]] = np.logaddexp.reduceat(ways, new[a:b] - at, axis=0)
+        return total
+
+    def totals(self, log_p: np.ndarray) -> np.ndarray:
+        """Logarithm of each word's probability in each language."""
+        parts = self.forward(log_p)[self.last]
+        return np.stack([np.bincount(self.word, x, self.n) for x in parts.T], axis=1)
+
+    def expected(self, log_p: np.ndarray, count: np.ndarray) -> np.ndarray:
+        """Expected uses of each piece in words that occur ``count`` times, for one language."""
+        total = self.forward(log_p)[:, 0]
+        share = np.exp(total[self.start] + log_p[self.piece, 0] - total[self.end])
+        through = np.zeros(self.nodes)
+        through[self.last] = count[self.word]
+        for at, to in zip(self.steps[-2::-1], self.steps[:0:-1]):
+            share[at:to] *= through[self.end[at:to]]
+            through[self.start[at:to]] += share[at:to]  # pieces with one end start at different nodes
+        return np.bincount(self.piece, share, len(log_p))
+
+
+def _distinct_words(texts: pa.Array, pieces: PieceIndex) -> tuple[Iterator[Lattice], np.ndarray, np.ndarray]:
+    """Lattices of the distinct words in order, the number of each occurrence's word and its text."""
     block = TextBlock.of(texts).lowered()
     starts, ends, doc = block.words(_NO_LETTER)
-    while (ends - starts > STRETCH).any():
-        long = np.flatnonzero(ends - starts > STRETCH)
-        cut = starts[long] + STRETCH
-        starts, ends, doc = np.append(starts, cut), np.append(ends, ends[long]), np.append(doc, doc[long])
-        ends[long] = cut
     _, first, word = np.unique(block.hashes(starts, ends), return_index=True, return_inverse=True)
-    return Lattice(block, starts[first], ends[first], pieces), word, doc
-
-
-def _hashed(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    block = TextBlock.of(pa.array(pieces, pa.binary()))
-    keys = block.hashes(block.offsets[:-1], block.offsets[1:])
-    order = np.argsort(keys)
-    return keys[order], order
+    starts, ends = starts[first], ends[first]
+    group = np.cumsum(ends - starts) // SLICE_BYTES
+    cuts = np.flatnonzero(np.diff(group, prepend=-1, append=-1)) if len(group) else np.zeros(1, np.int64)
+    return (Lattice(block, starts[at:to], ends[at:to], pieces) for at, to in zip(cuts, cuts[1:])), word, doc
 
 
 def train(texts: list[str], pieces: list[bytes], rounds: int = 4) -> np.ndarray:
     """Piece probabilities of one language."""
-    lattice, word, _ = _distinct_words(pa.array(texts, pa.string()), _hashed(pieces))
-    count = np.bincount(word, minlength=lattice.n).astype(float)
-    p = np.full((len(pieces), 1), 1 / len(pieces))
+    lattices, word, _ = _distinct_words(pa.array(texts, pa.string()), PieceIndex(pieces))
+    lattices = list(lattices)
+    counts = np.split(np.bincount(word, minlength=sum(x.n for x in lattices)).astype(float), np.cumsum([x.n for x in lattices])[:-1])
+    p = np.full(len(pieces), 1 / len(pieces))
     for _ in range(rounds):
-        uses = lattice.expected(p, count) + 0.01
+        uses = sum((x.expected(np.log(p)[:, None], n) for x, n in zip(lattices, counts)), np.full(len(pieces), 0.01))
         p = uses / uses.sum()
-    return p[:, 0]
+    return p
 
 
 def language_predictions(docs: DataFrame, examples: DataFrame, sample_docs: int = 2_000, model: str | None = None, keep: list[str] | None = None) -> DataFrame:
     """Adds ``lang_pred`` and ``score`` to each row of ``docs``.
 
-    ``examples`` (text, lang) are learned from: about ``sample_docs`` texts in all, as many
-    of each language as there are. ``score`` is the probability of the language given the
+    ``examples`` (text, lang) are learned from: about ``sample_docs`` different texts in all,
+    at most, spread evenly over the languages; copies count once. ``score`` is the probability of the language given the
     whole text. A text that is null or has no letter is ``und`` with score 0, and so is every
     text if there are no examples. Repeated rows get equal results; a column of the input
     that has the name of a new one is replaced.
@@ -115,16 +147,16 @@ def language_predictions(docs: DataFrame, examples: DataFrame, sample_docs: int
     langs = sorted(counts)
     if langs:
         share = F.create_map(*[F.lit(x) for lang in langs for x in (lang, sample_docs / len(langs) / counts[lang])])[F.col("lang")]
-        sample = examples.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).collect()  # sample_docs rows
-        table = np.stack([train([r.text for r in sample if r.lang == lang], pieces) for lang in langs], axis=1)
-    shared = docs.sparkSession.sparkContext.broadcast((_hashed(pieces), table if langs else None))
+        sample = examples.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct().collect()  # sample_docs rows
+        table = np.log(np.stack([train([r.text for r in sample if r.lang == lang], pieces) for lang in langs], axis=1))
+    shared = docs.sparkSession.sparkContext.broadcast((PieceIndex(pieces), table if langs else None))
 
     def make():
-        keys, p = shared.value
+        index, log_p = shared.value
 
         def run(texts: pa.Array) -> dict[str, object]:
-            lattice, word, doc = _distinct_words(texts, keys)
-            own = np.log(np.maximum(lattice.totals(lattice.forward(p)), 1e-300))
+            lattices, word, doc = _distinct_words(texts, index)
+            own = np.concatenate([np.zeros((0, len(langs))), *(x.totals(log_p) for x in lattices)])
             total = np.stack([np.bincount(doc, own[word, k], len(texts)) for k in range(len(langs))], axis=1)
             chance = np.exp(total - total.max(axis=1, keepdims=True))
             score, best = chance.max(axis=1) / chance.sum(axis=1), total.argmax(axis=1)
