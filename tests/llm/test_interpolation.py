@@ -61,3 +61,7 @@ def test_scores_equal_a_plain_model(spark):
             a, b, rest = weights[bucket(before.get(c, 0))]
             score += math.log10(a * pairs[c, w] / before[c] + b * words[w] / total + rest * floor)
         assert got[i] == pytest.approx(score, rel=0.01)
+
+    # Many small batches, whose questions are merged and divided in four steps of two bits.
+    again = interpolated_scores(docs, batch_bytes=200, part_keys=10, step_bits=2)
+    assert {r.doc_id: r.score for r in again.collect()} == pytest.approx(got)

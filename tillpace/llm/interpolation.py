@@ -5,7 +5,9 @@ on how often the context was seen. The weights come from expectation-maximisatio
 every training token is held out of the counts that predict it.
 
 Batches of texts travel as packed arrays: a batch asks once for each of its distinct words
-and word pairs, whose counts over the whole corpus are summed by ranges of their hashes.
+and word pairs, whose counts over the whole corpus are summed by ranges of their hashes. In
+a large corpus the ranges are divided in steps: many batches' questions about a wide range
+become one before it is divided further, so that rows grow with the corpus, not its square.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from tillpace.llm.blocks import TextBlock, join_hashes, pieces, stored
 
 BATCH_BYTES = 6 << 20
 PART_KEYS = 1 << 19  # keys summed in one task, about
+STEP_BITS = 10  # a question is divided into 1,024 ranges at most
 END, START = np.uint64(0x1F0E5B3D2C4A6978), np.uint64(0x7A6B5C4D3E2F1001)
 GRID = 4  # steps an octave in which probabilities are tallied for learning weights
 _ZSTD = pa.Codec("zstd", 1)
@@ -39,12 +42,12 @@ def opened(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(8, -1).T).view("<u8").ravel()
 
 
-def _batches(docs: DataFrame) -> DataFrame:
+def _batches(docs: DataFrame, batch_bytes: int) -> DataFrame:
     """One row for each batch of texts: its documents, distinct words and token sequence."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, to in pieces(batch["text"], BATCH_BYTES):
+            for at, to in pieces(batch["text"], batch_bytes):
                 block = TextBlock.of(batch["text"].slice(at, to - at)).lowered()
                 starts, ends, doc = block.words()
                 sizes = np.bincount(doc, minlength=len(block)) + 1
@@ -72,6 +75,18 @@ def _pairs(words: np.ndarray, index: np.ndarray, context: np.ndarray) -> np.ndar
     return join_hashes(np.where(context < 0, START, words[context]), words[index])
 
 
+QUESTION = "kind int, part int, batch long, keys binary, counts binary"
+ANSWER = "kind int, part int, batch long, counts binary"
+
+
+def _divided(kind: int, batch: int, keys: np.ndarray, counts: np.ndarray, bits: int) -> list[dict]:
+    """A question for each range of ``keys``; a range has the same first ``bits`` bits."""
+    part = (keys >> np.uint64(64 - bits)).astype(np.int64)
+    edges = np.concatenate([[0], np.flatnonzero(np.diff(part)) + 1, [len(keys)]]) if len(keys) else [0]
+    return [{"kind": kind, "part": int(part[at]), "batch": batch, "keys": packed(np.diff(keys[at:to], prepend=np.uint64(0))), "counts": packed(counts[at:to])}
+            for at, to in zip(edges[:-1], edges[1:])]
+
+
 def _questions(batches: DataFrame, bits: int) -> DataFrame:
     """The distinct words and pairs of each batch by hash range, with their training counts."""
 
@@ -81,28 +96,64 @@ def _questions(batches: DataFrame, bits: int) -> DataFrame:
             pairs, pair = np.unique(_pairs(words, index, context), return_inverse=True)
             out = []
             for kind, keys, own in ((1, words, index), (2, pairs, pair)):
-                count = np.bincount(own[learn], minlength=len(keys))
-                part = (keys >> np.uint64(64 - bits)).astype(np.int64)
-                edges = np.searchsorted(part, np.arange((1 << bits) + 1))
-                for p in np.flatnonzero(np.diff(edges)):
-                    at, to = edges[p], edges[p + 1]
-                    out.append({"kind": kind, "part": int(p), "batch": row["batch"], "keys": packed(np.diff(keys[at:to], prepend=np.uint64(0))), "counts": packed(count[at:to])})
+                out += _divided(kind, row["batch"], keys, np.bincount(own[learn], minlength=len(keys)), bits)
             yield pa.RecordBatch.from_pylist(out, schema)
 
     schema = pa.schema([("kind", pa.int32()), ("part", pa.int32()), ("batch", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
-    return batches.mapInArrow(run, "kind int, part int, batch long, keys binary, counts binary")
+    return batches.mapInArrow(run, QUESTION)
 
 
-def _answer(table: pa.Table) -> pa.Table:
-    """The summed counts of one hash range, in the order of each batch's keys."""
-    rows = table.to_pylist()
-    keys = [np.cumsum(opened(r["keys"]), dtype=np.uint64) for r in rows]
+def _merged(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """All distinct keys, their summed counts, and the places of each question's keys."""
+    keys = [np.cumsum(opened(k), dtype=np.uint64) for k in questions["keys"].to_pylist()]
     distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
-    total = np.bincount(at, np.concatenate([opened(r["counts"]) for r in rows]), len(distinct)).astype(np.int64)
-    split = np.split(total[at], np.cumsum([len(k) for k in keys])[:-1])
-    first = [i == 0 for i in range(len(rows))]
-    return pa.table({"kind": table["kind"], "part": table["part"], "batch": table["batch"], "counts": pa.array([packed(x) for x in split], pa.binary()),
-                     "known": pa.array([int((total > 0).sum()) if f else 0 for f in first], pa.int64()), "total": pa.array([int(total.sum()) if f else 0 for f in first], pa.int64())})
+    counts = np.concatenate([opened(c) for c in questions["counts"].to_pylist()])
+    return distinct, np.bincount(at, counts, len(distinct)).astype(np.int64), np.split(at, np.cumsum([len(k) for k in keys])[:-1])
+
+
+def _answers(questions: pa.Table, total: np.ndarray, places: list[np.ndarray]) -> pa.Table:
+    return questions.select(["kind", "part", "batch"]).append_column("counts", pa.array([packed(total[at]) for at in places], pa.binary()))
+
+
+def _answer(questions: pa.Table) -> pa.Table:
+    """The summed counts of one hash range, in the order of each question's keys."""
+    _, total, places = _merged(questions)
+    first = [i == 0 for i in range(len(places))]
+    sums = {"known": int((total > 0).sum()), "total": int(total.sum())}
+    out = _answers(questions, total, places)
+    for name, value in sums.items():
+        out = out.append_column(name, pa.array([value if f else 0 for f in first], pa.int64()))
+    return out
+
+
+def _summed(questions: DataFrame, asking: int, steps: list[int]) -> tuple[DataFrame, int, int]:
+    """Answers to ``questions``, the number of known words and that of all training tokens.
+
+    ``asking`` is the number of batches that ask, ``steps`` the bits that ranges share now
+    and after each further division.
+    """
+    if len(steps) == 1:
+        answers = stored(questions.groupBy("kind", "part").applyInArrow(_answer, f"{ANSWER}, known long, total long"), "answers")
+        known = answers.where("kind = 1").agg(F.sum("known").alias("distinct"), F.sum("total").alias("total")).first()
+        return answers.drop("known", "total"), known.distinct or 0, known.total or 0
+
+    def merge(table: pa.Table) -> pa.Table:
+        keys, counts, _ = _merged(table)
+        return pa.Table.from_pylist(_divided(table["kind"][0].as_py(), table["group"][0].as_py(), keys, counts, steps[1]), schema)
+
+    def hand_on(table: pa.Table, finer: pa.Table) -> pa.Table:
+        total = np.concatenate([opened(c) for c in finer.sort_by("finer")["counts"].to_pylist()]).astype(np.int64)
+        return _answers(table, total, _merged(table)[2])
+
+    schema = pa.schema([("kind", pa.int32()), ("part", pa.int32()), ("batch", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary())])
+    # As many questions become one as it is then divided into.
+    more = steps[1] - steps[0]
+    groups = -(-asking >> more) or 1
+    questions = stored(questions.withColumn("group", F.pmod(F.xxhash64("batch"), F.lit(groups))), "questions")
+    key = ["kind", "part", "group"]
+    answers, distinct, total = _summed(questions.groupBy(*key).applyInArrow(merge, QUESTION), groups, steps[1:])
+    answers = answers.select("kind", F.shiftright("part", more).alias("part"), F.col("batch").alias("group"), F.col("part").alias("finer"), "counts")
+    return stored(questions.groupBy(*key).cogroup(answers.groupBy(*key)).applyInArrow(hand_on, ANSWER), "answers"), distinct, total
 
 
 def _counted(batch: pa.Table, answers: pa.Table) -> pa.Table:
@@ -166,7 +217,7 @@ def learn_weights(cells: np.ndarray, floor: float, buckets: int = 65, rounds: in
     return weights
 
 
-def interpolated_scores(docs: DataFrame) -> DataFrame:
+def interpolated_scores(docs: DataFrame, batch_bytes: int = BATCH_BYTES, part_keys: int = PART_KEYS, step_bits: int = STEP_BITS) -> DataFrame:
     """(doc_id, n_tokens, n_known, train_tokens, base_score, score) for every row of ``docs``.
 
     ``docs`` has doc_id, text and learn, which marks the texts to learn from (null: not).
@@ -174,15 +225,19 @@ def interpolated_scores(docs: DataFrame) -> DataFrame:
     alone. ``score`` is the log10 probability of the text, ``base_score`` that of a smoothed
     word frequency model. Repeated rows are each scored and each counted; other columns
     are ignored; an empty table gives an empty result.
+
+    Tasks hold texts of about ``batch_bytes`` or counts of about ``part_keys`` keys;
+    ``step_bits`` bounds the ranges into which keys are divided at a time. The scores don't
+    depend on them.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"), F.coalesce("learn", F.lit(False)).alias("learn"))
-    batches = stored(_batches(docs), "batches")
-    found = batches.agg(F.sum("n").alias("n"), F.sum(F.size(F.filter("learn", lambda x: x))).alias("texts")).first()
+    batches = stored(_batches(docs, batch_bytes), "batches")
+    found = batches.agg(F.count("*").alias("batches"), F.sum("n").alias("n"), F.sum(F.size(F.filter("learn", lambda x: x))).alias("texts")).first()
     texts = found.texts or 0
-    bits = max(4, int(np.ceil(np.log2(max(1, found.n or 0) / PART_KEYS))))
-    answers = stored(_questions(batches, bits).groupBy("kind", "part").applyInArrow(_answer, "kind int, part int, batch long, counts binary, known long, total long"), "answers")
-    known = answers.where("kind = 1").agg(F.sum("known").alias("distinct"), F.sum("total").alias("total")).first()
-    distinct, total = known.distinct or 0, known.total or 0
+    bits = max(4, int(np.ceil(np.log2(max(1, found.n or 0) / part_keys))))
+    divisions = -(-bits // step_bits)
+    steps = [bits * (k + 1) // divisions for k in range(divisions)]
+    answers, distinct, total = _summed(_questions(batches, steps[0]), found.batches, steps)
     counted = stored(batches.groupBy("batch").cogroup(answers.groupBy("batch")).applyInArrow(
         _counted, "ids array<long>, learn array<boolean>, sizes array<long>, tokens binary, word_counts binary, pair_counts binary"), "counted")
     floor = 1 / (distinct + 1)
