@@ -85,7 +85,9 @@ def test_history_keeps_the_newest_known_values(spark):
         ("s", None, None, None, "In-Store", "Walk In", "Register", 1, 9),
     ]
     assert found(transaction_history(tables(spark, tx, exports=exports))) == expected
-    assert found(transaction_history(tables(spark, tx[::-1] + tx, exports=exports))) == expected
+    merged = transaction_history(tables(spark, tx[::-1] + tx, exports=exports))
+    assert merged._jdf.queryExecution().executedPlan().toString().count("hashpartitioning(receipt_id") == 1  # rows move once
+    assert found(merged) == expected
 
 
 def test_rows_are_validated_per_export(spark):

@@ -21,14 +21,16 @@ def transaction_history(tables: RawTables, config: ScorecardConfig | None = None
     An export that lacks a column, or holds an unreadable value, so erases nothing. Exports
     are ordered by arrival, then by id; unknown ones come first. Which rows arrive twice and
     in which order they are read doesn't matter: every value is a maximum by that order.
+    Rows are moved once, by receipt, after those read together have been merged.
     """
     rows = parse_transactions(tables.tx_exports, tables.txn_times, replace(config or ScorecardConfig(), missing_staff=None))
     arrivals = tables.tx_exports.select("export_id", "received_at")
-    order = F.struct("received_at", "export_id").alias("delivery")
-    rows = rows.join(arrivals, "export_id", "left").select("receipt_id", "export_id", order, *MERGED)
-    newest = [F.max(F.when(F.col(c).isNotNull(), F.struct("delivery", c)))[c].alias(c) for c in MERGED]
+    rows = rows.join(arrivals, "export_id", "left").select("receipt_id", "received_at", "export_id", *MERGED)
+    newest = [F.max(F.when(F.col(c).isNotNull(), F.struct("received_at", "export_id", c)))[c].alias(c) for c in MERGED]
     return rows.groupBy("receipt_id").agg(
-        *newest, F.count_distinct("export_id").alias("deliveries"), F.max("delivery")["export_id"].alias("last_export_id")
+        *newest,
+        F.size(F.collect_set("export_id")).cast("long").alias("deliveries"),
+        F.max(F.struct("received_at", "export_id"))["export_id"].alias("last_export_id"),
     )
 
 
