@@ -97,3 +97,12 @@ def test_rows_are_validated_per_export(spark):
     assert found(transaction_validation(tables(spark, tx, exports=exports))) == [
         (1, 4, 2, 1, 3, 2, False, 1), (2, 1, 0, 0, 0, 0, True, 0), (3, 0, 0, 0, 0, 0, False, 0),
     ]
+
+
+def test_validation_groups_no_texts_but_receipts(spark):
+    """A NULL and the same text in another column are different rows."""
+    tx = [(1, "1", "ann", "1", None, None, "Web", None), (1, "1", "ann", "1", None, "Web", None, None)]
+    report = transaction_validation(tables(spark, tx))
+    assert found(report) == [(1, 2, 0, 0, 0, 0, False, 0)]
+    exchanges = [line for line in report._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning(" in line]
+    assert exchanges and not any("transaction_" in line or "order_" in line for line in exchanges)
