@@ -70,7 +70,9 @@ def test_transaction_audits(spark):
         tx_row("bob", 1, source="Express Non Stop", receipt="6", export_id=2),
     ]
     sc = scorecard(tables(spark, tx, exports=exports, lists=[(1, T0, ["ANN"])]))
-    assert found(audits.repeated_transactions(sc.tables)) == [("1", 2, 2, True), ("2", 2, 2, False)]
+    repeated = audits.repeated_transactions(sc.tables)
+    assert found(repeated) == [("1", 2, 2, True), ("2", 2, 2, False)]
+    assert "SortAggregate" not in repeated._jdf.queryExecution().executedPlan().toString()  # no texts are carried along
     assert found(audits.late_transaction_rows(sc)) == [
         (1, T0, 3, early, noon, 0), (2, T0 + DAY, 5, early, noon, 2), (3, T0 + 2 * DAY, 0, None, None, 0),
     ]
