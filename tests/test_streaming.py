@@ -64,6 +64,23 @@ def test_refresh_equals_batch_across_increments_and_restarts(spark):
     assert _rows(refresh.scorecard().peak_scorecard) == _rows(batch.peak_scorecard)
 
 
+def test_batches_follow_the_bytes_delivered_not_the_files(spark):
+    lines = [tx_row("Ann", 1.0, receipt=str(i)) for i in range(4)] + [tx_row("Bo", None)]
+    seen = []
+    for limit in (1 << 30, 1):
+        work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        folders = RefreshFolders(landing=f"{work}/landing", work=f"{work}/work")
+        _land(spark, folders, "tx_exports", [(1, "export_1.csv", DAY, HEADER)])
+        for line in lines:
+            _land(spark, folders, "txn_times", [line])
+        refresh = ScorecardRefresh(spark, folders, bytes_per_batch=limit)
+        refresh.process_transactions(publish=False)
+        seen.append(spark.read.parquet(f"{refresh.speed_store.path}/since--1/complete").count())
+        # Nobody timed Bo, so there is no sum.
+        assert _rows(refresh.speed_partials_view()) == [("Ann", True, False, 4, 4, 240.0, 4), ("Bo", True, False, 1, 0, None, 0)]
+    assert seen[0] == 1 and seen[1] >= len(lines)
+
+
 SCHEMA = StructType([StructField("staff", StringType()), StructField("rows", LongType())])
 
 

@@ -12,7 +12,8 @@ Because the in-store preference, former-staff removal and the quartiles are glob
 scorecard is never updated by deltas: after each batch it is finished in batch from the
 state and the overall, peak and thresholds tables are published again. Every so many batches
 the state is merged into a snapshot, so a publication reads one row for each key and the
-newest batches, however long the stream has run.
+newest batches, however long the stream has run. A batch takes files up to a number of bytes,
+so publications follow the amount delivered, not the number of files it was cut into.
 
 Exactly once. The stream checkpoints record which files each batch read, so a restart
 resumes where it stopped. A retried batch writes its state under a new attempt id and
@@ -159,11 +160,13 @@ class ScorecardRefresh:
     """Streams of deliveries into mergeable state, and the scorecard finished from it."""
 
     def __init__(self, spark: SparkSession, folders: RefreshFolders, config: ScorecardConfig | None = None,
-                 files_per_batch: int | None = None, compact_after: int = 20):
+                 files_per_batch: int | None = None, compact_after: int = 20, bytes_per_batch: int = 1 << 30):
+        """``files_per_batch``, if given, limits batches instead of ``bytes_per_batch``."""
         self.spark = spark
         self.folders = folders
         self.config = config or ScorecardConfig()
         self.files_per_batch = files_per_batch
+        self.bytes_per_batch = bytes_per_batch
         self.compact_after = compact_after
 
     # ---- per-batch state ---------------------------------------------------------
@@ -222,6 +225,8 @@ class ScorecardRefresh:
         reader = self.spark.readStream.schema(SCHEMAS[table])
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", self.bytes_per_batch)
         return reader.parquet(self.folders.table(table))
 
     def _run(self, table: str, handle) -> None:
@@ -287,7 +292,7 @@ class ScorecardRefresh:
         return state.groupBy("staff", "in_store", is_peak.alias("is_peak")).agg(
             F.sum("rows").cast("long").alias("rows"),
             F.sum("timed_rows").cast("long").alias("timed_rows"),
-            sum_to_double(merged_sums(F.col("seconds_sum"))).alias("seconds_sum"),
+            F.when(F.sum("timed_rows") > 0, sum_to_double(merged_sums(F.col("seconds_sum")))).alias("seconds_sum"),
             F.sum("within_target").cast("long").alias("within_target"),
         )
 
