@@ -1,6 +1,7 @@
 """Incremental refresh against the batch scorecard (made-up deliveries)."""
 
 import datetime as dt
+import os
 import tempfile
 from types import SimpleNamespace
 from unittest.mock import patch
@@ -60,7 +61,11 @@ def test_refresh_equals_batch_across_increments_and_restarts(spark):
         ScorecardRefresh(spark, folders, files_per_batch=2, compact_after=2).refresh()  # a new run each time
     batch = scorecard(RawTables(**{n: spark.createDataFrame(rows, SCHEMAS[n]) for n, rows in data.items()}))
     refresh = ScorecardRefresh(spark, folders)
+    published = lambda: spark.read.parquet(f"{folders.outputs}/_published").count()
+    batches = sum(len([f for f in os.listdir(f"{folders.checkpoint(t)}/commits") if f.isdigit()]) for t in ("txn_times", "fee_lines", "exclusion_lists"))
+    assert published() == batches  # nothing is published twice
     assert _rows(refresh.refresh()) == _rows(batch.overall_scorecard)
+    assert published() == batches + 1
     assert _rows(refresh.scorecard().peak_scorecard) == _rows(batch.peak_scorecard)
 
 

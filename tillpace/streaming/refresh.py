@@ -167,6 +167,7 @@ class ScorecardRefresh:
         self.config = config or ScorecardConfig()
         self.files_per_batch = files_per_batch
         self.bytes_per_batch = bytes_per_batch
+        self.last_run: str | None = None  # the newest publication of this object
         self.compact_after = compact_after
 
     # ---- per-batch state ---------------------------------------------------------
@@ -214,10 +215,11 @@ class ScorecardRefresh:
     def publish(self) -> str:
         """Recompute and publish the overall, peak and thresholds tables."""
         sc = self.scorecard()
-        return publish_tables(
+        self.last_run = publish_tables(
             {"overall": sc.overall_scorecard, "peak": sc.peak_scorecard, "thresholds": sc.scorecard_thresholds},
             self.folders.outputs,
         )
+        return self.last_run
 
     # ---- streams -------------------------------------------------------------------
 
@@ -274,13 +276,15 @@ class ScorecardRefresh:
 
     def refresh(self) -> DataFrame:
         """Process every delivery that has landed, publishing after each batch, and
-        return the published overall scorecard."""
+        return the published overall scorecard. Without new batches, it is published once."""
+        before = self.last_run
         self.process_metadata("tx_exports", publish=False)
         self.process_metadata("fee_files", publish=False)
         self.process_transactions()
         self.process_fees()
         self.process_exclusion_lists()
-        self.publish()
+        if self.last_run == before:
+            self.publish()
         return read_published(self.spark, self.folders.outputs, "overall")
 
     # ---- views of the state ----------------------------------------------------------
